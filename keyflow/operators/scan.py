@@ -58,39 +58,55 @@ def _with_key(df: DataFrame, by: Sequence[str | Column], chunk: Column) -> DataF
 
 
 def running_aggregates(df: DataFrame, by: Sequence[str | Column], order: Sequence[str | Column],
-                       chunk: Column, aggregates: dict[str, tuple[str, Column]],
+                       chunk: Column, aggregates: dict[str, tuple],
                        inclusive: bool = True) -> DataFrame:
     """Add running aggregates per key along ``order``.
 
     ``aggregates`` maps an output name to ``(kind, expression)`` with kind
-    ``sum``, ``max`` or ``min``.  With ``inclusive`` the current row counts;
-    otherwise only earlier rows do (null when there are none).  Sums of an
-    empty prefix are 0.
+    ``sum``, ``max``, ``min`` or ``last`` (the expression's value on the
+    latest row; use a struct to tell "no row" from a null value).  With
+    ``inclusive`` the current row counts; otherwise only earlier rows do
+    (null when there are none).  A third tuple element overrides
+    ``inclusive`` for one aggregate.  Sums of an empty prefix are 0.
     """
     columns = df.columns
+    specs = {name: (spec[0], spec[1], spec[2] if len(spec) > 2 else inclusive)
+             for name, spec in aggregates.items()}
     keyed = _with_key(df, by, chunk)
+    order_cols = [_col(c) for c in order]
+    order_struct = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)])
+
+    def chunk_total(kind: str, expr: Column) -> Column:
+        return F.max_by(expr, order_struct) if kind == "last" else _AGGREGATE[kind](expr)
+
+    def prefix_of(kind: str, col: Column, frame) -> Column:
+        return F.last(col).over(frame) if kind == "last" else _AGGREGATE[kind](col).over(frame)
+
     totals = keyed.groupBy(KEY, CHUNK).agg(
-        *[_AGGREGATE[kind](expr).alias(f"_t_{name}") for name, (kind, expr) in aggregates.items()])
+        *[chunk_total(kind, expr).alias(f"_t_{name}") for name, (kind, expr, _) in specs.items()])
     earlier_chunks = Window.partitionBy(KEY).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
         KEY, CHUNK,
-        *[_AGGREGATE[kind](F.col(f"_t_{name}")).over(earlier_chunks).alias(f"_p_{name}")
-          for name, (kind, _) in aggregates.items()])
-    within = Window.partitionBy(KEY, CHUNK).orderBy(*[_col(c) for c in order]).rowsBetween(
-        Window.unboundedPreceding, 0 if inclusive else -1)
+        *[prefix_of(kind, F.col(f"_t_{name}"), earlier_chunks).alias(f"_p_{name}")
+          for name, (kind, _, _) in specs.items()])
+    within = Window.partitionBy(KEY, CHUNK).orderBy(*order_cols)
+    up_to_row = within.rowsBetween(Window.unboundedPreceding, 0)
+    before_row = within.rowsBetween(Window.unboundedPreceding, -1)
     rows = keyed.select(
-        "*", *[_AGGREGATE[kind](expr).over(within).alias(f"_l_{name}")
-               for name, (kind, expr) in aggregates.items()])
+        "*", *[prefix_of(kind, expr, up_to_row if incl else before_row).alias(f"_l_{name}")
+               for name, (kind, expr, incl) in specs.items()])
     joined = rows.join(prefix, [KEY, CHUNK], "inner")
     out = []
-    for name, (kind, _) in aggregates.items():
+    for name, (kind, _, _) in specs.items():
         p, local = F.col(f"_p_{name}"), F.col(f"_l_{name}")
         if kind == "sum":
             value = F.coalesce(p, F.lit(0)) + F.coalesce(local, F.lit(0))
         elif kind == "max":
             value = F.greatest(p, local)
-        else:
+        elif kind == "min":
             value = F.least(p, local)
+        else:
+            value = F.coalesce(local, p)
         out.append(value.alias(name))
     return joined.select(*columns, *out)
 
@@ -99,17 +115,8 @@ def previous_row(df: DataFrame, by: Sequence[str | Column], order: Sequence[str
                  chunk: Column, columns: Sequence[str], name: str = "previous") -> DataFrame:
     """Add ``name``: a struct of ``columns`` from the key's previous row, or null.
 
-    Inside a chunk the previous row comes from ``lag``; for a chunk's first
-    row it is the last row of the key's nearest earlier chunk.
+    Inside a chunk the previous row comes from the rows before it; for a
+    chunk's first row it is the last row of the key's nearest earlier chunk.
     """
-    keep = df.columns
-    keyed = _with_key(df, by, chunk)
     value = F.struct(*[F.col(c) for c in columns])
-    order_struct = F.struct(*[_col(c).alias(f"_o{i}") for i, c in enumerate(order)])
-    last_of_chunk = keyed.groupBy(KEY, CHUNK).agg(F.max_by(value, order_struct).alias("_last"))
-    chunks = Window.partitionBy(KEY).orderBy(CHUNK)
-    before = last_of_chunk.select(KEY, CHUNK, F.lag("_last").over(chunks).alias("_before"))
-    within = Window.partitionBy(KEY, CHUNK).orderBy(*[_col(c) for c in order])
-    rows = keyed.select("*", F.lag(value).over(within).alias("_lag"))
-    joined = rows.join(before, [KEY, CHUNK], "inner")
-    return joined.select(*keep, F.coalesce(F.col("_lag"), F.col("_before")).alias(name))
+    return running_aggregates(df, by, order, chunk, {name: ("last", value)}, inclusive=False)

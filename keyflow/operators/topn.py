@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 
 def top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
@@ -32,7 +33,7 @@ def dense_chunk_numbers(positions: DataFrame, chunk: Column) -> DataFrame:
 
 
 def ranked_membership_changelog(
-        changes: DataFrame, states: DataFrame, group: str, member: str, value: str,
+        changes: DataFrame, group: str, member: str, value: str,
         chunk: Column, n: int, render: Callable[[str, list[tuple[str, int]]], str],
         output_schema: str) -> DataFrame:
     """Top ``n`` members of a group after every membership change.
@@ -40,16 +41,17 @@ def ranked_membership_changelog(
     ``changes`` holds ``partition, offset, op, <group>, <member>, <value>``:
     op -1 removes the member from the group, op +1 adds it (or replaces its
     value), positioned at (partition, offset).  Members rank by value
-    descending, ties to the earlier position of their last addition.
-    ``states`` holds, per change position of a member, its group and value
-    right after it (``partition, offset, <member>, <group>, <value>``); it
-    lets each chunk start from the groups' exact contents.
+    descending, ties to the earlier position of their last addition.  A
+    member belongs to at most one group at a time: its latest change is an
+    addition to that group, or a bare removal when it left every group.
 
     The stream is cut into chunks of positions.  Each (group, chunk) task
     receives the group's members as of the chunk start (at most the number of
     members) and the chunk's changes, and replays them in order.  No task
     holds more than one chunk of one group.
     """
+    # The changes feed four branches below; keep them rather than recompute.
+    changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     numbers = dense_chunk_numbers(changes, chunk)
     # One number: the last chunk, where the members' final states end.
     last_chunk = numbers.agg(F.max("chunk_no")).first()[0]
@@ -57,10 +59,10 @@ def ranked_membership_changelog(
 
     # Each member's state after its last change in a chunk holds from the
     # next chunk up to and including the chunk of its next change.
-    member_chunks = (states.withColumn("_chunk", chunk).join(numbers, "_chunk")
-                     .groupBy(member, "chunk_no")
-                     .agg(F.max_by(F.struct(group, value, "partition", "offset"),
-                                   F.struct("partition", "offset")).alias("_s")))
+    in_group = F.when(F.col("op") > 0, F.col(group))
+    member_chunks = (numbered.groupBy(member, "chunk_no")
+                     .agg(F.max_by(F.struct(in_group.alias(group), value, "partition", "offset"),
+                                   F.struct("partition", "offset", "op")).alias("_s")))
     following = Window.partitionBy(member).orderBy("chunk_no")
     spans = (member_chunks
              .withColumn("_next", F.lead("chunk_no").over(following))

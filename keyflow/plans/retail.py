@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from keyflow.functions.keys import epoch_millis, long_key_bytes, text_key_bytes
 from keyflow.operators.interval_join import interval_join
@@ -37,8 +38,14 @@ SCAN_CHUNK_SECONDS = 60
 
 
 def decoded_purchases(spark: SparkSession, tables: str) -> DataFrame:
+    """Decoded records with their rejection reasons, kept for reuse.
+
+    Every output of the job reads this one decode: it is persisted (memory,
+    spilling to disk) so the payloads are parsed and de-duplicated once.
+    Lost blocks are recomputed from the topic log.
+    """
     use_utc(spark)
-    return decode.decode_purchases(topic(spark, tables, PURCHASES))
+    return decode.decode_purchases(topic(spark, tables, PURCHASES)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def valid_purchases(spark: SparkSession, tables: str, on_error: str = "quarantine") -> DataFrame:

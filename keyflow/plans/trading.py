@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
-from keyflow.operators.scan import offset_chunk, previous_row, running_aggregates
+from keyflow.operators.scan import offset_chunk, running_aggregates
 from keyflow.operators.sessions import sessions
 from keyflow.operators.topn import ranked_membership_changelog, top_n
 from keyflow.operators.windows import hopping_starts, plus_seconds, window_start
@@ -37,8 +38,14 @@ CHUNK_ROWS = 1_000_000
 
 
 def decoded_trades(spark: SparkSession, tables: str) -> DataFrame:
+    """Decoded records with their rejection reasons, kept for reuse.
+
+    Every output of the job reads this one decode: it is persisted (memory,
+    spilling to disk) so the payloads are parsed and de-duplicated once.
+    Lost blocks are recomputed from the topic log.
+    """
     use_utc(spark)
-    return decode.decode_trades(topic(spark, tables, TRADES))
+    return decode.decode_trades(topic(spark, tables, TRADES)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def valid_trades(spark: SparkSession, tables: str, on_error: str = "quarantine") -> DataFrame:
@@ -82,19 +89,24 @@ def industry_regroup_changes(trades: DataFrame, chunk_rows: int = CHUNK_ROWS) ->
     """Retractions (op -1) and additions (op +1) of symbol totals per industry.
 
     Each trade retracts the symbol's previous row from its previous industry
-    and adds the new row to the current one, skipping null industries.
+    and adds the new row to the current one, skipping null industries.  One
+    scan yields both the running total and the previous trade's industry; the
+    previous total is the running total minus this trade's shares.
     """
-    changelog = share_volume_changelog(trades, chunk_rows)
-    with_old = previous_row(changelog, ["symbol"], ARRIVAL, _chunk(chunk_rows),
-                            ["industry", "shares"], name="_old")
+    rows = trades.where(F.col("symbol").isNotNull()).select(
+        *ARRIVAL, "symbol", "industry", F.col("shares").cast("long").alias("_shares"))
+    scanned = running_aggregates(
+        rows, ["symbol"], ARRIVAL, _chunk(chunk_rows),
+        {"shares": ("sum", F.col("_shares")),
+         "_old": ("last", F.struct(F.col("industry").alias("industry")), False)})
     change = "struct<op:int, industry:string, shares:bigint>"
     retract = F.when(F.col("_old").isNotNull() & F.col("_old.industry").isNotNull(),
                      F.struct(F.lit(-1).alias("op"), F.col("_old.industry").alias("industry"),
-                              F.col("_old.shares").alias("shares"))).cast(change)
+                              (F.col("shares") - F.col("_shares")).alias("shares"))).cast(change)
     add = F.when(F.col("industry").isNotNull(),
                  F.struct(F.lit(1).alias("op"), F.col("industry").alias("industry"),
                           F.col("shares").alias("shares"))).cast(change)
-    exploded = with_old.select(*ARRIVAL, "symbol", F.explode(
+    exploded = scanned.select(*ARRIVAL, "symbol", F.explode(
         F.filter(F.array(retract, add), lambda c: c.isNotNull())).alias("_c"))
     return exploded.select(*ARRIVAL, F.col("_c.op").alias("op"),
                            F.col("_c.industry").alias("industry"), "symbol",
@@ -154,9 +166,8 @@ def top_symbols_changelog(trades: DataFrame, n: int = TOP_N,
                           chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """The industry's top-``n`` text after every retraction and addition."""
     changes = industry_regroup_changes(trades, chunk_rows)
-    states = share_volume_changelog(trades, chunk_rows)
     return ranked_membership_changelog(
-        changes, states, group="industry", member="symbol", value="shares",
+        changes, group="industry", member="symbol", value="shares",
         chunk=_chunk(chunk_rows), n=n, render=render_share_volumes,
         output_schema="partition int, offset bigint, op int, industry string, text string")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from keyflow.functions.text import labelled_line
 from keyflow.plans.tables import TEXT, table, topic
@@ -14,8 +15,14 @@ OUTPUT_LABEL = "output"
 
 
 def decoded_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Decoded records with their rejection reasons, kept for reuse.
+
+    Every output of the job reads this one decode: it is persisted (memory,
+    spilling to disk) so the payloads are parsed and de-duplicated once.
+    Lost blocks are recomputed from the topic log.
+    """
     use_utc(spark)
-    return decode.decode_text(topic(spark, tables, TEXT))
+    return decode.decode_text(topic(spark, tables, TEXT)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def upper_text(text):
