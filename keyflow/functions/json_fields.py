@@ -23,75 +23,42 @@ def object_fields(parsed: Column, fields: list[str]) -> Column:
 
     The result is null when the value is not a JSON object (arrays, strings,
     numbers and the literal ``null`` included).  A field that is absent is a
-    null struct member; an explicit JSON ``null`` is a variant null (see
-    :func:`is_json_null`).  Unknown fields are ignored.
+    null struct member; an explicit JSON ``null`` is a variant null.  Unknown
+    fields are ignored.
     """
     struct_type = "struct<" + ", ".join(f"`{name}` variant" for name in fields) + ">"
     return F.try_variant_get(parsed, "$", struct_type)
 
 
-def parse_object(payload: Column, fields: list[str]) -> Column:
-    """Parse JSON text into a struct of VARIANT fields; null if malformed or not an object."""
-    return object_fields(F.try_parse_json(payload), fields)
-
-
-def is_json_null(field: Column) -> Column:
-    """True when the field is present with the JSON value ``null``."""
-    return field.isNotNull() & F.is_variant_null(field)
-
-
 def is_missing(field: Column) -> Column:
-    """True when the field is absent or JSON ``null``."""
+    """True when a VARIANT field is absent or JSON ``null``."""
     return field.isNull() | F.is_variant_null(field)
 
 
 def json_type(field: Column) -> Column:
-    """The JSON type name Spark infers for a field, e.g. STRING, BIGINT, DOUBLE."""
-    return F.schema_of_variant(field)
+    """The JSON type name of a present field: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, ..."""
+    return F.when(~is_missing(field), F.schema_of_variant(field))
 
 
-def is_json_string(field: Column) -> Column:
-    return json_type(field) == F.lit("STRING")
+def field_text(field: Column) -> Column:
+    """A field as text (numbers as their digits); null when absent or null."""
+    return F.try_variant_get(field, "$", "string")
 
 
-def as_text(field: Column) -> Column:
-    """A string field as text; a JSON null or an absent field gives null."""
-    return F.when(~is_missing(field), F.try_variant_get(field, "$", "string"))
-
-
-def number_value(field: Column) -> Column:
-    """A JSON number or numeric string as a double (null if it is neither)."""
+def field_number(field: Column) -> Column:
+    """A JSON number or numeric string as a double; null when it is neither."""
     return F.try_variant_get(field, "$", "double")
 
 
-def number_or_zero(field: Column) -> Column:
-    """Numeric value, 0 when the field is absent or null."""
-    return F.when(is_missing(field), F.lit(0.0)).otherwise(number_value(field))
-
-
-def bad_number(field: Column) -> Column:
-    """True when a present, non-null field is not a finite number."""
-    value = number_value(field)
-    return ~is_missing(field) & (
-        value.isNull() | F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-        | (json_type(field) == F.lit("BOOLEAN")))
+def not_finite_number(value: Column, kind: Column) -> Column:
+    """True when a present field's numeric value is unusable (not a number, NaN, infinite, boolean)."""
+    return (value.isNull() | F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+            | (kind == F.lit("BOOLEAN")))
 
 
-def bad_integer(field: Column) -> Column:
-    """True when a present, non-null field is not a 32-bit integer value."""
-    value = number_value(field)
-    return bad_number(field) | (~is_missing(field) & (
-        (value != F.floor(value)) | (value < F.lit(INT_MIN)) | (value > F.lit(INT_MAX))))
-
-
-def integer_or_zero(field: Column) -> Column:
-    return F.when(is_missing(field), F.lit(0)).otherwise(
-        F.when(~bad_integer(field), number_value(field).cast("int")))
-
-
-def double_or_zero(field: Column) -> Column:
-    return F.when(is_missing(field), F.lit(0.0)).otherwise(
-        F.when(~bad_number(field), number_value(field)))
+def not_int32(value: Column) -> Column:
+    """True when a finite value is not a whole number in the 32-bit range."""
+    return (value != F.floor(value)) | (value < F.lit(INT_MIN)) | (value > F.lit(INT_MAX))
 
 
 def date_text_instant(text: Column) -> Column:
@@ -104,13 +71,3 @@ def date_text_instant(text: Column) -> Column:
         F.regexp_replace(text, r"Z$", "+00:00"), r"([+-]\d{2})(\d{2})$", "$1:$2")
     parsed = F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX"))
     return F.when(text.rlike(DATE_TEXT_PATTERN), parsed)
-
-
-def instant_field(field: Column) -> Column:
-    """A date-text field as a timestamp, null when absent, null or unparseable."""
-    return F.when(is_json_string(field), date_text_instant(as_text(field)))
-
-
-def bad_instant(field: Column) -> Column:
-    """True when the field is present, not null, and not valid date text."""
-    return ~is_missing(field) & instant_field(field).isNull()

@@ -26,18 +26,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.json_fields import (
-    as_text, bad_instant, bad_integer, bad_number, double_or_zero, instant_field,
-    integer_or_zero, is_json_string, is_missing, object_fields)
-from keyflow.operators.masking import card_is_maskable, mask_card
+    date_text_instant, is_missing, json_type, not_finite_number, not_int32, object_fields)
+from keyflow.operators.masking import MASK_PREFIX, card_groups
 from keyflow.sources.topics import distinct_records, utf8_text
 
 POSITION = ["partition", "offset"]
 
-# Wire names of each payload, in declaration order.
-PURCHASE_FIELDS = ["customerId", "firstName", "lastName", "creditCardNumber", "department",
-                   "employeeId", "itemPurchased", "quantity", "price", "purchaseTime", "zipCode"]
-TRADE_FIELDS = ["customerId", "symbol", "industry", "timestamp", "shares", "price"]
-QUOTE_FIELDS = ["symbol", "timestamp", "price"]
+# Payload fields: wire name, column name and kind.  Kinds:
+#   text      any string, kept exactly (null when absent)
+#   required  a non-null JSON string
+#   card      a non-null string with at least four dash groups; masked
+#   integer   a 32-bit whole number or numeric string, 0 when absent or null
+#   number    a finite number or numeric string, 0 when absent or null
+#   instant   date text with a zone; null allowed when absent or null
+#   required_instant  date text with a zone, never absent or null
+PURCHASE_SPEC = [
+    ("customerId", "customer_id", "required"), ("firstName", "first_name", "text"),
+    ("lastName", "last_name", "text"), ("creditCardNumber", "credit_card_number", "card"),
+    ("department", "department", "required"), ("employeeId", "employee_id", "required"),
+    ("itemPurchased", "item_purchased", "text"), ("quantity", "quantity", "integer"),
+    ("price", "price", "number"), ("purchaseTime", "purchase_time", "required_instant"),
+    ("zipCode", "zip_code", "text")]
+TRADE_SPEC = [
+    ("customerId", "customer_id", "text"), ("symbol", "symbol", "text"),
+    ("industry", "industry", "text"), ("timestamp", "trade_time", "instant"),
+    ("shares", "shares", "integer"), ("price", "price", "number")]
+QUOTE_SPEC = [
+    ("symbol", "symbol", "text"), ("timestamp", "quote_time", "instant"),
+    ("price", "price", "number")]
 
 PURCHASE_COLUMNS = ["partition", "offset", "record_time", "source_key", "customer_id",
                     "first_name", "last_name", "credit_card_number", "department", "employee_id",
@@ -48,6 +64,9 @@ QUOTE_COLUMNS = ["partition", "offset", "record_time", "symbol", "quote_time", "
 TEXT_COLUMNS = ["partition", "offset", "record_time", "key", "value"]
 QUARANTINE_COLUMNS = ["partition", "offset", "record_time", "reason"]
 
+# Validation order within a payload: the first failing rule names the reason.
+_RULE_ORDER = ["required_instant", "required", "card", "integer", "number", "instant"]
+
 
 def first_failure(rules: list[tuple[Column, str]]) -> Column:
     """The reason of the first rule whose condition holds, else null."""
@@ -65,101 +84,128 @@ def _envelope(feed: DataFrame) -> DataFrame:
         utf8_text(F.col("value")).alias("_text"))
 
 
-def _parsed(feed: DataFrame, fields: list[str]) -> tuple[DataFrame, list[tuple[Column, str]]]:
-    """Envelope columns plus ``_p``, the payload as a struct of VARIANT fields.
+def decode_payload(feed: DataFrame, spec: list[tuple[str, str, str]],
+                   keep: list[str]) -> DataFrame:
+    """Typed payload columns and a ``reason`` for one JSON topic.
 
-    The JSON text is parsed once (``_v``); both the object check and the
-    field extraction read that one parse.
+    The work is staged so every costly step runs once per record: parse the
+    JSON; read each field's type, text and number; derive times and card
+    groups; then apply the rules and build the typed columns.
+    """
+    checked = [w for w, _, kind in spec if kind != "text"]
+    text_struct = "struct<" + ", ".join(f"`{w}` string" for w, _, _ in spec) + ">"
+    parsed = (_envelope(_spread(feed))
+              .withColumn("_v", F.try_parse_json(F.col("_text")))
+              .withColumn("_s", F.try_variant_get(F.col("_v"), "$", text_struct))
+              .withColumn("_p", object_fields(F.col("_v"), checked)))
+    first = ["partition", "offset", "record_time", "source_key",
+             F.col("_text").isNull().alias("_no_text"), F.col("_v").isNull().alias("_bad_json"),
+             F.col("_s").isNull().alias("_no_object")]
+    for wire, col, kind in spec:
+        text = F.col("_s")[wire]
+        if kind in ("integer", "number"):
+            first.append(text.try_cast("double").alias(f"_n_{col}"))
+        else:
+            first.append(text.alias(f"_s_{col}"))
+        if kind == "text":
+            continue
+        field = F.col("_p")[wire]
+        first += [is_missing(field).alias(f"_m_{col}"), json_type(field).alias(f"_k_{col}")]
+    fields = parsed.select(*first)
+
+    second = [F.col(c) for c in fields.columns]
+    for _, col, kind in spec:
+        if kind in ("instant", "required_instant"):
+            second.append(F.when(F.col(f"_k_{col}") == F.lit("STRING"),
+                                 date_text_instant(F.col(f"_s_{col}"))).alias(f"_t_{col}"))
+        elif kind == "card":
+            second.append(card_groups(F.col(f"_s_{col}")).alias(f"_g_{col}"))
+    derived = fields.select(*second)
+
+    rules = [(F.col("_no_text"), "null value"), (F.col("_bad_json"), "malformed JSON"),
+             (F.col("_no_object"), "JSON is not an object")]
+    outputs = {}
+    for order_kind in _RULE_ORDER:
+        for wire, col, kind in spec:
+            if kind != order_kind:
+                continue
+            missing, kind_col = F.col(f"_m_{col}"), F.col(f"_k_{col}")
+            if kind == "required_instant":
+                rules += [(missing, f"{wire} missing"),
+                          (F.col(f"_t_{col}").isNull(), f"{wire} not in the date layout")]
+            elif kind == "required":
+                rules += [(missing, f"{wire} missing"),
+                          (kind_col != F.lit("STRING"), f"{wire} not a string")]
+            elif kind == "card":
+                rules += [(missing, "card number missing"),
+                          (kind_col != F.lit("STRING"), "card number not a string"),
+                          (F.size(F.col(f"_g_{col}")) < 4, "card number has fewer than four groups")]
+            elif kind == "integer":
+                value = F.col(f"_n_{col}")
+                rules.append((~missing & (not_finite_number(value, kind_col) | not_int32(value)),
+                              f"{wire} not an integer"))
+            elif kind == "number":
+                rules.append((~missing & not_finite_number(F.col(f"_n_{col}"), kind_col),
+                              f"{wire} not a finite number"))
+            elif kind == "instant":
+                rules.append((~missing & F.col(f"_t_{col}").isNull(),
+                              f"{wire} not in the date layout"))
+    reason = first_failure(rules)
+    for wire, col, kind in spec:
+        if kind in ("text", "required"):
+            outputs[col] = F.col(f"_s_{col}")
+        elif kind == "card":
+            outputs[col] = F.when(F.size(F.col(f"_g_{col}")) >= 4, F.concat(
+                F.lit(MASK_PREFIX), F.try_element_at(F.col(f"_g_{col}"), F.lit(4))))
+        elif kind == "integer":
+            value = F.col(f"_n_{col}")
+            outputs[col] = F.when(F.col(f"_m_{col}"), F.lit(0)).otherwise(
+                F.when(~not_finite_number(value, F.col(f"_k_{col}")) & ~not_int32(value),
+                       value.cast("int")))
+        elif kind == "number":
+            value = F.col(f"_n_{col}")
+            outputs[col] = F.when(F.col(f"_m_{col}"), F.lit(0.0)).otherwise(
+                F.when(~not_finite_number(value, F.col(f"_k_{col}")), value))
+        else:
+            outputs[col] = F.col(f"_t_{col}")
+    typed = derived.select(*[outputs[c].alias(c) if c in outputs else F.col(c) for c in keep],
+                           reason.alias("reason"))
+    return _finish(typed)
+
+
+def _spread(feed: DataFrame) -> DataFrame:
+    """Give decoding one task per core when the log arrives in fewer pieces.
+
+    Large logs come in many files and splits, which already spread the
+    parsing; a log of a few row groups would otherwise be parsed by a few
+    tasks while the other cores idle.
     """
-    env = (_envelope(feed)
-           .withColumn("_v", F.try_parse_json(F.col("_text")))
-           .withColumn("_p", object_fields(F.col("_v"), fields)))
-    rules = [
-        (F.col("_text").isNull(), "null value"),
-        (F.col("_v").isNull(), "malformed JSON"),
-        (F.col("_p").isNull(), "JSON is not an object"),
-    ]
-    return env, rules
-
-
-def _finish(df: DataFrame, columns: list[str]) -> DataFrame:
+    if feed.isStreaming:
+        return feed
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() < cores:
+        return feed.repartition(cores)
+    return feed
+
+
+def _finish(df: DataFrame) -> DataFrame:
     """Drop replayed copies after decoding, so the shuffle carries typed columns only."""
-    df = df.select(*columns, "reason")
     return distinct_records(df, time_column="record_time")
 
 
 def decode_purchases(feed: DataFrame) -> DataFrame:
     """Typed, masked purchases plus ``reason`` (null when valid)."""
-    env, rules = _parsed(feed, PURCHASE_FIELDS)
-    p = F.col("_p")
-    card = p["creditCardNumber"]
-    rules += [
-        (is_missing(p["purchaseTime"]), "purchaseTime missing"),
-        (instant_field(p["purchaseTime"]).isNull(), "purchaseTime not in the date layout"),
-        (is_missing(p["customerId"]), "customerId missing"),
-        (~is_json_string(p["customerId"]), "customerId not a string"),
-        (is_missing(p["department"]), "department missing"),
-        (~is_json_string(p["department"]), "department not a string"),
-        (is_missing(p["employeeId"]), "employeeId missing"),
-        (~is_json_string(p["employeeId"]), "employeeId not a string"),
-        (is_missing(card), "card number missing"),
-        (~card_is_maskable(as_text(card)), "card number has fewer than four groups"),
-        (bad_integer(p["quantity"]), "quantity not an integer"),
-        (bad_number(p["price"]), "price not a finite number"),
-    ]
-    typed = env.select(
-        "partition", "offset", "record_time", "source_key",
-        as_text(p["customerId"]).alias("customer_id"),
-        as_text(p["firstName"]).alias("first_name"),
-        as_text(p["lastName"]).alias("last_name"),
-        mask_card(as_text(card)).alias("credit_card_number"),
-        as_text(p["department"]).alias("department"),
-        as_text(p["employeeId"]).alias("employee_id"),
-        as_text(p["itemPurchased"]).alias("item_purchased"),
-        integer_or_zero(p["quantity"]).alias("quantity"),
-        double_or_zero(p["price"]).alias("price"),
-        instant_field(p["purchaseTime"]).alias("purchase_time"),
-        as_text(p["zipCode"]).alias("zip_code"),
-        first_failure(rules).alias("reason"))
-    return _finish(typed, PURCHASE_COLUMNS)
+    return decode_payload(feed, PURCHASE_SPEC, PURCHASE_COLUMNS)
 
 
 def decode_trades(feed: DataFrame) -> DataFrame:
     """Typed trades plus ``reason`` (null when valid)."""
-    env, rules = _parsed(feed, TRADE_FIELDS)
-    p = F.col("_p")
-    rules += [
-        (bad_integer(p["shares"]), "shares not an integer"),
-        (bad_number(p["price"]), "price not a finite number"),
-        (bad_instant(p["timestamp"]), "timestamp not in the date layout"),
-    ]
-    typed = env.select(
-        "partition", "offset", "record_time",
-        as_text(p["customerId"]).alias("customer_id"),
-        as_text(p["symbol"]).alias("symbol"),
-        as_text(p["industry"]).alias("industry"),
-        instant_field(p["timestamp"]).alias("trade_time"),
-        integer_or_zero(p["shares"]).alias("shares"),
-        double_or_zero(p["price"]).alias("price"),
-        first_failure(rules).alias("reason"))
-    return _finish(typed, TRADE_COLUMNS)
+    return decode_payload(feed, TRADE_SPEC, TRADE_COLUMNS)
 
 
 def decode_quotes(feed: DataFrame) -> DataFrame:
     """Typed quotes plus ``reason`` (null when valid)."""
-    env, rules = _parsed(feed, QUOTE_FIELDS)
-    p = F.col("_p")
-    rules += [
-        (bad_number(p["price"]), "price not a finite number"),
-        (bad_instant(p["timestamp"]), "timestamp not in the date layout"),
-    ]
-    typed = env.select(
-        "partition", "offset", "record_time",
-        as_text(p["symbol"]).alias("symbol"),
-        instant_field(p["timestamp"]).alias("quote_time"),
-        double_or_zero(p["price"]).alias("price"),
-        first_failure(rules).alias("reason"))
-    return _finish(typed, QUOTE_COLUMNS)
+    return decode_payload(feed, QUOTE_SPEC, QUOTE_COLUMNS)
 
 
 def decode_text(feed: DataFrame) -> DataFrame:
@@ -169,7 +215,7 @@ def decode_text(feed: DataFrame) -> DataFrame:
         "partition", "offset", "record_time",
         F.col("source_key").alias("key"), F.col("_text").alias("value"),
         first_failure([(F.col("_text").isNull(), "null value")]).alias("reason"))
-    return _finish(typed, TEXT_COLUMNS)
+    return _finish(typed)
 
 
 def valid(decoded: DataFrame, on_error: str = "quarantine") -> DataFrame:
