@@ -31,6 +31,9 @@ from keyflow.operators.masking import MASK_PREFIX, card_groups
 from keyflow.sources.topics import distinct_records, utf8_text
 
 POSITION = ["partition", "offset"]
+# On a stream, how far behind the newest record time a replayed copy may
+# arrive and still be recognised (and a record still be accepted).
+DEFAULT_LATENESS = "6 hours"
 
 # Payload fields: wire name, column name and kind.  Kinds:
 #   text      any string, kept exactly (null when absent)
@@ -85,7 +88,8 @@ def _envelope(feed: DataFrame) -> DataFrame:
 
 
 def decode_payload(feed: DataFrame, spec: list[tuple[str, str, str]],
-                   keep: list[str]) -> DataFrame:
+                   keep: list[str], lateness: str = DEFAULT_LATENESS,
+                   event_time: str | None = "record_time") -> DataFrame:
     """Typed payload columns and a ``reason`` for one JSON topic.
 
     The work is staged so every costly step runs once per record: parse the
@@ -170,7 +174,7 @@ def decode_payload(feed: DataFrame, spec: list[tuple[str, str, str]],
             outputs[col] = F.col(f"_t_{col}")
     typed = derived.select(*[outputs[c].alias(c) if c in outputs else F.col(c) for c in keep],
                            reason.alias("reason"))
-    return _finish(typed)
+    return _finish(typed, lateness, event_time)
 
 
 def _spread(feed: DataFrame) -> DataFrame:
@@ -188,34 +192,45 @@ def _spread(feed: DataFrame) -> DataFrame:
     return feed
 
 
-def _finish(df: DataFrame) -> DataFrame:
-    """Drop replayed copies after decoding, so the shuffle carries typed columns only."""
-    return distinct_records(df, time_column="record_time")
+def _finish(df: DataFrame, lateness: str = DEFAULT_LATENESS,
+            event_time: str | None = "record_time") -> DataFrame:
+    """Drop replayed copies after decoding, so the shuffle carries typed columns only.
+
+    On a stream the ``event_time`` column gets its watermark here, with the
+    job's allowed lateness; later event-time operators share it.  A stream
+    whose event time is a payload field passes ``event_time=None`` and
+    removes copies itself once invalid rows are gone
+    (:func:`keyflow.sources.topics.distinct_records`).
+    """
+    if df.isStreaming and event_time is None:
+        return df
+    return distinct_records(df, time_column=event_time or "record_time", watermark=lateness)
 
 
-def decode_purchases(feed: DataFrame) -> DataFrame:
+def decode_purchases(feed: DataFrame, lateness: str = DEFAULT_LATENESS,
+                     event_time: str | None = "record_time") -> DataFrame:
     """Typed, masked purchases plus ``reason`` (null when valid)."""
-    return decode_payload(feed, PURCHASE_SPEC, PURCHASE_COLUMNS)
+    return decode_payload(feed, PURCHASE_SPEC, PURCHASE_COLUMNS, lateness, event_time)
 
 
-def decode_trades(feed: DataFrame) -> DataFrame:
+def decode_trades(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Typed trades plus ``reason`` (null when valid)."""
-    return decode_payload(feed, TRADE_SPEC, TRADE_COLUMNS)
+    return decode_payload(feed, TRADE_SPEC, TRADE_COLUMNS, lateness)
 
 
-def decode_quotes(feed: DataFrame) -> DataFrame:
+def decode_quotes(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Typed quotes plus ``reason`` (null when valid)."""
-    return decode_payload(feed, QUOTE_SPEC, QUOTE_COLUMNS)
+    return decode_payload(feed, QUOTE_SPEC, QUOTE_COLUMNS, lateness)
 
 
-def decode_text(feed: DataFrame) -> DataFrame:
+def decode_text(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Plain text lines plus ``reason``; only a null value is rejected."""
     env = _envelope(feed)
     typed = env.select(
         "partition", "offset", "record_time",
         F.col("source_key").alias("key"), F.col("_text").alias("value"),
         first_failure([(F.col("_text").isNull(), "null value")]).alias("reason"))
-    return _finish(typed)
+    return _finish(typed, lateness)
 
 
 def valid(decoded: DataFrame, on_error: str = "quarantine") -> DataFrame:
