@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from keyflow.operators.scan import offset_chunk, running_aggregates
-from keyflow.operators.sessions import sessions
+from keyflow.operators.sessions import session_changelog, sessions
 from keyflow.operators.topn import ranked_membership_changelog, top_n
 from keyflow.operators.windows import hopping_starts, plus_seconds, window_start
 from keyflow.plans.tables import TRADES, topic
@@ -211,6 +211,20 @@ def session_counts(trades: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
                         F.col("event_count").alias("trade_count"))
 
 
+def session_count_updates(trades: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Change feed of the session counts, one trade at a time in arrival order.
+
+    A trade removes (``op = -1``) each session it merges with and emits the
+    merged session (``op = +1``) with its bounds and count; a trade that
+    starts a new session only emits it.  Applying the feed in order leaves
+    exactly the sessions of :func:`session_counts`.
+    """
+    rows = trades.select(*ACCOUNT_KEY, "record_time", *ARRIVAL)
+    feed = session_changelog(rows, ACCOUNT_KEY, "record_time", gap_seconds, ARRIVAL)
+    return feed.select(*ARRIVAL, *ACCOUNT_KEY, "op", "session_start", "session_end",
+                       F.col("event_count").alias("trade_count"))
+
+
 def _count_updates(windows: DataFrame, size_seconds: int, chunk_rows: int) -> DataFrame:
     counted = running_aggregates(windows, [*ACCOUNT_KEY, "window_start"], ARRIVAL,
                                  _chunk(chunk_rows), {"trade_count": ("sum", F.lit(1))})
@@ -332,6 +346,10 @@ def session_counts_from_topic(spark: SparkSession, tables: str) -> DataFrame:
     return session_counts(valid_trades(spark, tables))
 
 
+def session_count_updates_from_topic(spark: SparkSession, tables: str) -> DataFrame:
+    return session_count_updates(valid_trades(spark, tables))
+
+
 def tumbling_count_updates_from_topic(spark: SparkSession, tables: str) -> DataFrame:
     return tumbling_count_updates(valid_trades(spark, tables))
 

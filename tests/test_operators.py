@@ -139,3 +139,13 @@ def test_industry_move_empties_old_industry(spark):
         (0, 1, "tech", "[ShareVolume(symbol=A, industry=tech, shares=10)]"),
         (1, -1, "tech", "[]"),
         (1, 1, "energy", "[ShareVolume(symbol=A, industry=energy, shares=15)]")]
+
+
+def test_session_change_feed(spark):
+    t = trades_frame(spark, [(0, "D", "S", "I", 1, 0), (1, "D", "S", "I", 1, 40),
+                             (2, "D", "S", "I", 1, 20), (3, "D", "S", "I", 1, 100)])
+    feed = trading.session_count_updates(t).orderBy("offset", "op").collect()
+    assert [(r.offset, r.op, r.session_start, r.session_end, r.trade_count) for r in feed] == [
+        (0, 1, at(0), at(0), 1), (1, 1, at(40), at(40), 1),
+        (2, -1, at(0), at(0), 1), (2, -1, at(40), at(40), 1), (2, 1, at(0), at(40), 3),
+        (3, 1, at(100), at(100), 1)]

@@ -129,3 +129,18 @@ def test_small_chunks_give_same_scans(spark, chunk_rows):
     for build in (retail.running_rewards, retail.late_purchases):
         assert (sorted(map(tuple, build(purchases).collect()))
                 == sorted(map(tuple, build(purchases, chunk_seconds=7).collect())))
+
+
+def test_session_change_feed_folds_to_sessions(spark):
+    trades = trading.valid_trades(spark, data_dir("odd"))
+    live = {}
+    feed = trading.session_count_updates(trades).collect()
+    for r in sorted(feed, key=lambda r: (r.partition, r.offset, r.op)):
+        key = (r.customer_id, r.symbol, r.session_start, r.session_end, r.trade_count)
+        if r.op < 0:
+            live[key] -= 1
+        else:
+            live[key] = live.get(key, 0) + 1
+    final = {k for k, n in live.items() if n > 0}
+    assert final == set(map(tuple, trading.session_counts(trades).collect()))
+    assert sum(1 for r in feed if r.op > 0) == trades.count()
