@@ -319,3 +319,22 @@ def late_purchases_from_topic(spark: SparkSession, tables: str) -> DataFrame:
 def retail_job(spark: SparkSession, tables: str) -> DataFrame:
     """Every record the retail job publishes to its six topics."""
     return retail_records(valid_purchases(spark, tables))
+
+
+def run_retail_job(spark: SparkSession, tables: str, output: str) -> dict[str, str]:
+    """Run the whole retail job over a topic log and write every output.
+
+    Topics go to ``output/topics`` (one folder per topic), the audit feed and
+    the quarantine to tables appended by position (re-runs add nothing), and
+    the reward balances to a versioned table kept by upsert.
+    """
+    from keyflow.sinks.tables import append_new_positions, upsert_snapshot, write_records
+
+    purchases = valid_purchases(spark, tables)
+    paths = {"topics": f"{output}/topics", "audit": f"{output}/audit",
+             "quarantine": f"{output}/quarantine", "balances": f"{output}/balances"}
+    write_records(retail_records(purchases), paths["topics"])
+    append_new_positions(flagged_employee_audit(purchases), paths["audit"])
+    append_new_positions(purchase_quarantine(spark, tables), paths["quarantine"])
+    upsert_snapshot(customer_reward_balances(purchases), paths["balances"], ["customer_id"], 0)
+    return paths
