@@ -51,42 +51,44 @@ def session_changelog(df: DataFrame, by: Sequence[str], time: str, gap_seconds:
     session of its key that it lies within ``gap_seconds`` of; those sessions
     are removed (``op = -1``, with their old bounds and count) and the merged
     session is emitted (``op = +1``).  Every session seen along the way lies
-    inside one final session, so each final session is replayed on its own:
-    a task holds one session's events, never a whole key.
+    inside one final session, so final sessions are replayed independently:
+    rows are shuffled by (key, final session), sorted, and each task streams
+    through its sessions holding one session's state at a time.
     """
     import pandas as pd
 
     gap_us = int(gap_seconds * 1_000_000)
     numbered = session_numbers(df, by, time, gap_seconds, arrival, chunk_seconds)
-    rows = numbered.select(*by, "session_no", *arrival,
-                           F.unix_micros(F.col(time)).alias("_t"))
-    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                           for f in df.schema.fields if f.name in by)
-    arrival_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                               for f in df.schema.fields if f.name in arrival)
-    schema = (f"{arrival_schema}, {key_schema}, op int, session_start timestamp, "
-              "session_end timestamp, event_count bigint")
+    group = [*by, "session_no"]
+    rows = (numbered.select(*group, *arrival, F.unix_micros(F.col(time)).alias("_t"))
+            .repartition(*group).sortWithinPartitions(*group, *arrival))
+    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    schema = (", ".join(f"{c} {fields[c]}" for c in [*arrival, *by])
+              + ", op int, session_start timestamp, session_end timestamp, event_count bigint")
+    columns = [*arrival, *by, "op", "session_start", "session_end", "event_count"]
 
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(list(arrival))
-        live: list[list[int]] = []
-        out = []
-        key = [pdf[c].iloc[0] for c in by]
-        for values in pdf[list(arrival) + ["_t"]].itertuples(index=False):
-            position, t = list(values[:-1]), int(values[-1])
-            start, end, count, kept = t, t, 1, []
-            for s in live:
-                if s[0] - gap_us <= t <= s[1] + gap_us:
-                    out.append(position + key + [-1, s[0], s[1], s[2]])
-                    start, end, count = min(start, s[0]), max(end, s[1]), count + s[2]
-                else:
-                    kept.append(s)
-            live = kept + [[start, end, count]]
-            out.append(position + key + [1, start, end, count])
-        frame = pd.DataFrame(out, columns=list(arrival) + list(by) + [
-            "op", "session_start", "session_end", "event_count"])
-        for c in ("session_start", "session_end"):
-            frame[c] = pd.to_datetime(frame[c], unit="us")
-        return frame
+    def replay(batches):
+        current, live = None, []
+        for pdf in batches:
+            out = []
+            keys = pdf[group].itertuples(index=False, name=None)
+            values = pdf[[*arrival, "_t"]].itertuples(index=False, name=None)
+            for key, value in zip(keys, values):
+                if key != current:
+                    current, live = key, []
+                position, t = list(value[:-1]), int(value[-1])
+                start, end, count, kept = t, t, 1, []
+                for s in live:
+                    if s[0] - gap_us <= t <= s[1] + gap_us:
+                        out.append(position + list(key[:-1]) + [-1, s[0], s[1], s[2]])
+                        start, end, count = min(start, s[0]), max(end, s[1]), count + s[2]
+                    else:
+                        kept.append(s)
+                live = kept + [[start, end, count]]
+                out.append(position + list(key[:-1]) + [1, start, end, count])
+            frame = pd.DataFrame(out, columns=columns)
+            for c in ("session_start", "session_end"):
+                frame[c] = pd.to_datetime(frame[c], unit="us")
+            yield frame
 
-    return rows.groupBy(*by, "session_no").applyInPandas(replay, schema)
+    return rows.mapInPandas(replay, schema)
