@@ -182,13 +182,15 @@ def _spread(feed: DataFrame) -> DataFrame:
 
     Large logs come in many files and splits, which already spread the
     parsing; a log of a few row groups would otherwise be parsed by a few
-    tasks while the other cores idle.
+    tasks while the other cores idle.  The spread hashes on the record
+    position, which is also what removing replayed copies needs, so that step
+    reuses this shuffle instead of adding one.
     """
     if feed.isStreaming:
         return feed
     cores = feed.sparkSession.sparkContext.defaultParallelism
     if feed.rdd.getNumPartitions() < cores:
-        return feed.repartition(cores)
+        return feed.repartition(cores, *POSITION)
     return feed
 
 
