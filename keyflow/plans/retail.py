@@ -37,15 +37,19 @@ JOIN_GRACE_SECONDS = 60
 SCAN_CHUNK_SECONDS = 60
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Persist a batch input that several outputs of one plan read (memory, spilling to disk)."""
+    return df if df.isStreaming else df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def decoded_purchases(spark: SparkSession, tables: str) -> DataFrame:
-    """Decoded records with their rejection reasons, kept for reuse.
+    """Decoded records with their rejection reasons.
 
-    Every output of the job reads this one decode: it is persisted (memory,
-    spilling to disk) so the payloads are parsed and de-duplicated once.
-    Lost blocks are recomputed from the topic log.
+    Plans that read their input more than once persist the (pruned) rows at
+    the point where they branch, so payloads are parsed once per query.
     """
     use_utc(spark)
-    return decode.decode_purchases(topic(spark, tables, PURCHASES)).persist(StorageLevel.MEMORY_AND_DISK)
+    return decode.decode_purchases(topic(spark, tables, PURCHASES))
 
 
 def valid_purchases(spark: SparkSession, tables: str, on_error: str = "quarantine") -> DataFrame:
@@ -132,6 +136,9 @@ def correlated_purchases(branches: DataFrame, window_seconds: int = JOIN_WINDOW_
 
     Every matching pair is one row; ``first_*`` is always the coffee side.
     """
+    if not branches.isStreaming:
+        branches = branches.persist(StorageLevel.MEMORY_AND_DISK)
+
     def side(name: str, prefix: str) -> DataFrame:
         rows = branches.where(F.col("branch") == F.lit(name))
         return rows.select(
@@ -201,6 +208,7 @@ def late_purchases(purchases: DataFrame, window_seconds: int = JOIN_WINDOW_SECON
 
 def purchase_topic_records(purchases: DataFrame) -> DataFrame:
     """Records for the material-purchases, coffee and electronics topics."""
+    purchases = shared(purchases)
     material = material_purchases(purchases).select(
         F.lit("material-purchases").alias("topic"), F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"), F.col("time_key_bytes").alias("key"),
@@ -248,6 +256,7 @@ def retail_records(purchases: DataFrame) -> DataFrame:
     A correlated pair has two source positions; its record carries the
     coffee side's.
     """
+    purchases = shared(purchases)
     pairs = correlated_purchases(department_branches(purchases))
     pair_records = correlated_purchase_records(pairs).select(
         "topic", F.col("left_partition").alias("source_partition"),
@@ -330,7 +339,7 @@ def run_retail_job(spark: SparkSession, tables: str, output: str) -> dict[str, s
     """
     from keyflow.sinks.tables import append_new_positions, upsert_snapshot, write_records
 
-    purchases = valid_purchases(spark, tables)
+    purchases = shared(valid_purchases(spark, tables))
     paths = {"topics": f"{output}/topics", "audit": f"{output}/audit",
              "quarantine": f"{output}/quarantine", "balances": f"{output}/balances"}
     write_records(retail_records(purchases), paths["topics"])

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from keyflow.functions.text import java_date_text, java_double_text, labelled_line
 from keyflow.operators.scan import previous_row, time_chunk
@@ -23,14 +22,13 @@ BAR_SECONDS = 60
 
 
 def decoded_quotes(spark: SparkSession, tables: str) -> DataFrame:
-    """Decoded records with their rejection reasons, kept for reuse.
+    """Decoded records with their rejection reasons.
 
-    Every output of the job reads this one decode: it is persisted (memory,
-    spilling to disk) so the payloads are parsed and de-duplicated once.
-    Lost blocks are recomputed from the topic log.
+    Plans that read their input more than once persist the (pruned) rows at
+    the point where they branch, so payloads are parsed once per query.
     """
     use_utc(spark)
-    return decode.decode_quotes(topic(spark, tables, QUOTES)).persist(StorageLevel.MEMORY_AND_DISK)
+    return decode.decode_quotes(topic(spark, tables, QUOTES))
 
 
 def valid_quotes(spark: SparkSession, tables: str, on_error: str = "quarantine") -> DataFrame:

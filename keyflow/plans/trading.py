@@ -37,15 +37,19 @@ SESSION_LATENESS_SECONDS = 15 * 60
 CHUNK_ROWS = 1_000_000
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Persist a batch input that several outputs of one plan read (memory, spilling to disk)."""
+    return df if df.isStreaming else df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def decoded_trades(spark: SparkSession, tables: str) -> DataFrame:
-    """Decoded records with their rejection reasons, kept for reuse.
+    """Decoded records with their rejection reasons.
 
-    Every output of the job reads this one decode: it is persisted (memory,
-    spilling to disk) so the payloads are parsed and de-duplicated once.
-    Lost blocks are recomputed from the topic log.
+    Plans that read their input more than once persist the (pruned) rows at
+    the point where they branch, so payloads are parsed once per query.
     """
     use_utc(spark)
-    return decode.decode_trades(topic(spark, tables, TRADES)).persist(StorageLevel.MEMORY_AND_DISK)
+    return decode.decode_trades(topic(spark, tables, TRADES))
 
 
 def valid_trades(spark: SparkSession, tables: str, on_error: str = "quarantine") -> DataFrame:
@@ -149,6 +153,7 @@ def top_symbols_text(trades: DataFrame, n: int = TOP_N) -> DataFrame:
 
     Industries are those any symbol ever traded under.
     """
+    trades = shared(trades)
     ranked = top_symbols(share_volume(trades), n)
     lists = ranked.groupBy("industry").agg(F.sort_array(F.collect_list(F.struct(
         "rank", share_volume_text(F.col("symbol"), F.col("industry"), F.col("shares"))
@@ -259,6 +264,8 @@ def windowed_key_text(customer: Column, symbol: Column, start: Column, end: Colu
 
 def windowed_count_lines(trades: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """The tumbling and hopping count updates as labelled print lines."""
+    trades = shared(trades)
+
     def lines(updates: DataFrame, kind: str) -> DataFrame:
         label = f"transaction-counts ({kind} window)"
         line = F.format_string("[%s]: %s, %s", F.lit(label), windowed_key_text(
@@ -376,6 +383,7 @@ def trading_records(trades: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFram
     Columns: ``output`` (topic or print label), the trade's ``partition`` and
     ``offset``, and the record's ``key`` and ``value`` as text.
     """
+    trades = shared(trades)
     topn = top_symbols_changelog(trades, chunk_rows=chunk_rows).select(
         F.lit("topn-list").alias("output"), *ARRIVAL, F.col("industry").alias("key"),
         F.col("text").alias("value"))
