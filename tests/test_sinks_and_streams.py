@@ -70,3 +70,49 @@ def test_streaming_tumbling_drops_only_late_rows(spark, tmp_path):
     got = spark.read.parquet(out).orderBy("window_start").collect()
     assert [r.trade_count for r in got] == [1, 2]
     assert sum(r.trade_count for r in got) == 3
+
+
+def purchase_json(offset, customer, department, employee, minutes, price=6.0):
+    # Made-up purchase with an invented card number.
+    stamp = f"2024-01-01T12:{minutes:02d}:00.000Z"
+    return (f'{{"customerId":"{customer}","firstName":"F","lastName":"L",'
+            f'"creditCardNumber":"9000-1111-2222-{offset:04d}","department":"{department}",'
+            f'"employeeId":"{employee}","itemPurchased":"item{offset}","quantity":1,'
+            f'"price":{price},"purchaseTime":"{stamp}","zipCode":"00001"}}')
+
+
+PURCHASES = [
+    (0, purchase_json(0, "C1", "coffee", "123456", 0), "till", 0),
+    (1, purchase_json(1, "C1", "Electronics", "1", 10), "till", 60),
+    (2, purchase_json(2, "C2", "books", "123456", 11, price=2.5), None, 120),
+    (3, "{bad", "till", 180),
+]
+
+
+def test_batch_retail_job_writes_every_output(spark, tmp_path):
+    from keyflow.plans import retail
+    tables = tmp_path / "tables"
+    envelope(spark, PURCHASES).write.parquet(str(tables / "purchase_feed.parquet"))
+    paths = retail.run_retail_job(spark, str(tables), str(tmp_path / "out"))
+    retail.run_retail_job(spark, str(tables), str(tmp_path / "out"))
+    topics = {r.topic for r in spark.read.parquet(paths["topics"]).collect()}
+    assert topics == {"material-purchases", "patterns", "rewards", "coffee", "electronics",
+                      "correlated-purchases"}
+    assert sorted(r.offset for r in spark.read.parquet(paths["audit"]).collect()) == [0, 2]
+    assert [r.offset for r in spark.read.parquet(paths["quarantine"]).collect()] == [3]
+
+
+def test_streaming_retail_job_across_restart(spark, tmp_path):
+    from keyflow.streaming import retail as sretail
+    source, out, chk = (str(tmp_path / d) for d in ("src", "out", "chk"))
+    feed_files(spark, source, [PURCHASES[:2]], "transactions")
+    for query in sretail.start_retail_job(spark, source, out, chk):
+        query.awaitTermination()
+    feed_files(spark, source, [PURCHASES[2:]], "transactions")
+    for query in sretail.start_retail_job(spark, source, out, chk):
+        query.awaitTermination()
+    rewards = spark.read.parquet(os.path.join(out, "rewards")).orderBy("offset").collect()
+    assert [(r.customer_id, r.total_points) for r in rewards] == [("C1", 6), ("C1", 12), ("C2", 2)]
+    assert spark.read.parquet(os.path.join(out, "correlated-purchases")).count() == 1
+    audit = spark.read.parquet(os.path.join(out, "outputs", "audit")).collect()
+    assert sorted(r.offset for r in audit) == [0, 2]
