@@ -131,10 +131,14 @@ def department_branches(purchases: DataFrame, branches=BRANCHES) -> DataFrame:
     return branch_rows(purchases, branches).select("branch", "partition", "offset", *MASKED_FIELDS)
 
 
-def correlated_purchases(branches: DataFrame, window_seconds: int = JOIN_WINDOW_SECONDS) -> DataFrame:
+def correlated_purchases(branches: DataFrame, window_seconds: int = JOIN_WINDOW_SECONDS,
+                         bucket_seconds: int | None = None) -> DataFrame:
     """Coffee and electronics purchases of one customer at most ``window_seconds`` apart.
 
     Every matching pair is one row; ``first_*`` is always the coffee side.
+    ``bucket_seconds`` (default: the window) sets the join's time buckets:
+    narrower buckets split a busy shared account into more, smaller tasks
+    at the cost of more copies of the electronics side.
     """
     if not branches.isStreaming:
         branches = branches.persist(StorageLevel.MEMORY_AND_DISK)
@@ -149,7 +153,8 @@ def correlated_purchases(branches: DataFrame, window_seconds: int = JOIN_WINDOW_
             F.col("purchase_time").alias(f"{prefix}_time"))
 
     pairs = interval_join(side("coffee", "left"), side("electronics", "right"),
-                          ["customer_id"], "left_time", "right_time", window_seconds)
+                          ["customer_id"], "left_time", "right_time", window_seconds,
+                          bucket_seconds)
     return pairs.select(
         "customer_id", "left_partition", "left_offset", "right_partition", "right_offset",
         F.array("left_item", "right_item").alias("items_purchased"),

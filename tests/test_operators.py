@@ -51,6 +51,7 @@ def test_correlated_purchase_values(spark):
         rows, "branch string, partition int, offset bigint, customer_id string, "
               "item_purchased string, quantity int, price double, purchase_time timestamp")
     [pair] = retail.correlated_purchases(branches).collect()
+    assert retail.correlated_purchases(branches, bucket_seconds=300).collect() == [pair]
     assert pair.items_purchased == ["latte", "cable"]
     assert pair.total_amount == 20.5
     assert (pair.first_purchase_time, pair.second_purchase_time) == (at(0), at(-1200))
