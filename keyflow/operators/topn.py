@@ -53,9 +53,9 @@ def ranked_membership_changelog(
     # The changes feed four branches below; keep them rather than recompute.
     changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     numbers = dense_chunk_numbers(changes, chunk)
-    # One number: the last chunk, where the members' final states end.
-    last_chunk = numbers.agg(F.max("chunk_no")).first()[0]
     numbered = changes.withColumn("_chunk", chunk).join(numbers, "_chunk").drop("_chunk")
+    # A member's final state holds up to the last chunk its group changes in.
+    group_last = numbered.groupBy(group).agg(F.max("chunk_no").alias("_last"))
 
     # Each member's state after its last change in a chunk holds from the
     # next chunk up to and including the chunk of its next change.
@@ -67,7 +67,9 @@ def ranked_membership_changelog(
     spans = (member_chunks
              .withColumn("_next", F.lead("chunk_no").over(following))
              .where(F.col("_s")[group].isNotNull())
-             .withColumn("_until", F.coalesce(F.col("_next"), F.lit(last_chunk))))
+             .join(group_last, F.col("_s")[group] == group_last[group], "left")
+             .drop(group)
+             .withColumn("_until", F.coalesce(F.col("_next"), F.col("_last"))))
     snapshot = spans.where(F.col("_until") > F.col("chunk_no")).select(
         F.col("_s")[group].alias(group),
         F.explode(F.sequence(F.col("chunk_no") + 1, F.col("_until"))).alias("chunk_no"),
