@@ -116,3 +116,16 @@ def test_streaming_retail_job_across_restart(spark, tmp_path):
     assert spark.read.parquet(os.path.join(out, "correlated-purchases")).count() == 1
     audit = spark.read.parquet(os.path.join(out, "outputs", "audit")).collect()
     assert sorted(r.offset for r in audit) == [0, 2]
+
+
+def test_streaming_balances_upsert_across_restart(spark, tmp_path):
+    from keyflow.sinks.tables import latest_snapshot
+    from keyflow.streaming import retail as sretail
+    source, out, chk = (str(tmp_path / d) for d in ("src", "out", "chk"))
+    feed_files(spark, source, [PURCHASES[:2]], "transactions")
+    sretail.start_reward_balances(spark, source, out, chk).awaitTermination()
+    feed_files(spark, source, [PURCHASES[2:]], "transactions")
+    sretail.start_reward_balances(spark, source, out, chk).awaitTermination()
+    rows = sorted((r.customer_id, r.total_points, r.purchase_count)
+                  for r in latest_snapshot(spark, out).collect())
+    assert rows == [("C1", 12, 2), ("C2", 2, 1)]
