@@ -73,7 +73,9 @@ def running_aggregates(df: DataFrame, by: Sequence[str | Column], order: Sequenc
     columns = df.columns
     specs = {name: (spec[0], spec[1], spec[2] if len(spec) > 2 else inclusive)
              for name, spec in aggregates.items()}
-    keyed = _with_key(df, by, chunk)
+    # The keyed rows feed both the chunk totals and the in-chunk windows;
+    # keep them (memory, spilling to disk) so the input is computed once.
+    keyed = _with_key(df, by, chunk).persist(StorageLevel.MEMORY_AND_DISK)
     order_cols = [_col(c) for c in order]
     order_struct = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)])
 
