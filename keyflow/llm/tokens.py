@@ -2,7 +2,9 @@
 
 A byte-level tokenizer always starts a new token at a space that is followed by
 other than white space.  Texts are cut there, each distinct piece is encoded
-once per task, and a text's ids are its pieces' ids joined.
+once per task, and a text's ids are its pieces' ids joined.  A piece of Latin
+letters and perhaps punctuation behind them is one or two of the tokenizer's own
+words, which its model encodes directly.
 """
 
 from __future__ import annotations
@@ -14,6 +16,18 @@ from collections.abc import Callable, Sequence
 
 #: Distinct pieces remembered by a task, a few hundred bytes each; beyond, it starts anew.
 REMEMBERED = 1 << 19
+#: Latin letters, then ASCII punctuation but for the apostrophe, which may join letters.
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\\[-`{-~]*)")
+
+
+def byte_characters() -> dict[int, int]:
+    """The printable character that stands for each byte in byte-level vocabularies.
+
+    Printable Latin-1 characters stand for themselves; the others follow from 256 on.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (x for x in range(256) if x not in printable)
+    return {x: 256 + k for k, x in enumerate(others)}
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -38,12 +52,30 @@ def text_encoder(definition: str) -> Callable[[Sequence[str | None]], list[bytes
     irregular = re.compile(r" (?=\s|\Z)").search
     cut = re.compile(r" (?=\S)").split
 
+    words: dict[str, bytes] = {}
+    model, characters = tokenizer.model, byte_characters()
+    space = chr(characters[32])
+
+    def word_ids(word: str) -> bytes:
+        ids = words.get(word)
+        if ids is None:
+            spelled = word.replace(" ", space) if word.isascii() else word.encode().decode("latin-1").translate(characters)
+            ids = words[word] = array("I", [x.id for x in model.tokenize(spelled)]).tobytes()
+        return ids
+
     def learn(known: dict[str, bytes], pieces: set[str], prefix: str) -> None:
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = list(pieces.difference(known))
-        found = tokenizer.encode_batch_fast([prefix + x for x in new], add_special_tokens=False)
-        known.update(zip(new, (array("I", x.ids).tobytes() for x in found), strict=True))
+        for memory in (known, words):
+            if len(memory) > REMEMBERED:
+                memory.clear()
+        other = []
+        for piece in pieces.difference(known):
+            if plain := PLAIN.fullmatch(piece):
+                letters, marks = plain.groups()
+                known[piece] = word_ids(prefix + letters) + word_ids(marks) if marks else word_ids(prefix + letters)
+            else:
+                other.append(piece)
+        found = tokenizer.encode_batch_fast([prefix + x for x in other], add_special_tokens=False)
+        known.update(zip(other, (array("I", x.ids).tobytes() for x in found), strict=True))
 
     def encode(texts: Sequence[str | None]) -> list[bytes]:
         pieces = [cut(x) if irregular(x) else x.split(" ") for x in (x or "" for x in texts)]
