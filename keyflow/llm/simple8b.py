@@ -17,13 +17,16 @@ WIDTHS = np.array([64, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 
 def choices(values: np.ndarray) -> np.ndarray:
     """For each position, the selector that packs the most values from there on."""
-    n = len(values)
-    selector = np.zeros(n, np.int8)
-    at = np.arange(n)
-    for k in range(len(COUNTS) - 1, 0, -1):
-        wide = np.where(values >> np.uint64(WIDTHS[k]) != 0, at, n)
-        first_wide = np.minimum.accumulate(wide[::-1])[::-1]
-        selector[at + COUNTS[k] <= first_wide] = k
+    bits = np.frexp(values.astype(np.float64))[1].astype(np.uint8)
+    large = np.flatnonzero(values >> np.uint64(53))
+    bits[large] = np.where(values[large] >> np.uint64(60), 64, 60)
+    selector = np.where(bits <= 60, len(COUNTS) - 1, 0).astype(np.int8)
+    widest, held = bits, 1  # the widest of the ``held`` values from each position on
+    for k in range(len(COUNTS) - 2, 0, -1):
+        while held < COUNTS[k]:
+            step = min(held, COUNTS[k] - held)
+            widest, held = np.maximum(widest[:-step], widest[step:]), held + step
+        selector[:len(widest)][widest <= WIDTHS[k]] = k
     return selector
 
 
