@@ -15,11 +15,6 @@ def card_groups(card: Column) -> Column:
     return F.split(F.regexp_replace(card, r"-+$", ""), "-")
 
 
-def card_is_maskable(card: Column, kept_group: int = KEPT_GROUP) -> Column:
-    """True when the card is non-null and has the group that is kept."""
-    return card.isNotNull() & (F.size(card_groups(card)) >= kept_group)
-
-
 def mask_card(card: Column, prefix: str = MASK_PREFIX, kept_group: int = KEPT_GROUP) -> Column:
     """Replace a card number by ``prefix`` plus its ``kept_group``-th dash group.
 
@@ -28,4 +23,4 @@ def mask_card(card: Column, prefix: str = MASK_PREFIX, kept_group: int = KEPT_GR
     reject those records before anything is written.
     """
     group = F.try_element_at(card_groups(card), F.lit(kept_group))
-    return F.when(card_is_maskable(card, kept_group), F.concat(F.lit(prefix), group))
+    return F.concat(F.lit(prefix), group)

@@ -10,7 +10,7 @@ taking ``(spark, tables)`` read the ``purchase_feed`` topic log in folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -35,6 +35,7 @@ FLAGGED_EMPLOYEE = "123456"
 JOIN_WINDOW_SECONDS = 20 * 60
 JOIN_GRACE_SECONDS = 60
 SCAN_CHUNK_SECONDS = 60
+LONG_MAX = 2 ** 63 - 1
 
 
 def shared(df: DataFrame) -> DataFrame:
@@ -83,10 +84,24 @@ def purchase_patterns(purchases: DataFrame) -> DataFrame:
 
 
 def reward_points(purchases: DataFrame) -> DataFrame:
-    """Per purchase: ``purchase_total = price * quantity`` and its points, truncated toward zero."""
+    """Per purchase: ``purchase_total = price * quantity`` and its points, truncated toward zero.
+
+    Points and their totals stay at the bounds of 64-bit integers where they would exceed them.
+    """
     total = F.col("price") * F.col("quantity")
     return purchases.withColumn("purchase_total", total).withColumn(
-        "purchase_points", F.col("purchase_total").cast("long"))
+        "purchase_points", F.when(F.abs("purchase_total") < 2.0 ** 63, F.col("purchase_total")).cast("long")).withColumn(
+        "purchase_points", F.coalesce("purchase_points", F.when(F.col("purchase_total") > 0, LONG_MAX).otherwise(-LONG_MAX - 1)))
+
+
+def wide(points) -> Column:
+    """Points as a type whose sums cannot overflow."""
+    return F.col(points).cast("decimal(28,0)")
+
+
+def bounded(total) -> Column:
+    """A wide sum as a 64-bit integer, at its bounds if beyond them."""
+    return F.least(F.greatest(total, F.lit(-LONG_MAX - 1).cast("decimal(28,0)")), F.lit(LONG_MAX).cast("decimal(28,0)")).cast("long")
 
 
 def running_rewards(purchases: DataFrame, chunk_seconds: int = SCAN_CHUNK_SECONDS) -> DataFrame:
@@ -99,9 +114,9 @@ def running_rewards(purchases: DataFrame, chunk_seconds: int = SCAN_CHUNK_SECOND
         *ARRIVAL, "customer_id", "purchase_total", "purchase_points")
     totals = running_aggregates(
         points, ["customer_id"], ARRIVAL, time_chunk("record_time", chunk_seconds),
-        {"total_points": ("sum", F.col("purchase_points"))})
+        {"total_points": ("sum", wide("purchase_points"))})
     return totals.select("partition", "offset", "customer_id", "purchase_total",
-                         "purchase_points", "total_points")
+                         "purchase_points", bounded(F.col("total_points")).alias("total_points"))
 
 
 def customer_reward_balances(purchases: DataFrame) -> DataFrame:
@@ -111,7 +126,7 @@ def customer_reward_balances(purchases: DataFrame) -> DataFrame:
     customer before the shuffle.
     """
     return reward_points(purchases).groupBy("customer_id").agg(
-        F.sum("purchase_points").alias("total_points"),
+        bounded(F.sum(wide("purchase_points"))).alias("total_points"),
         F.count(F.lit(1)).alias("purchase_count"),
         F.max("record_time").alias("last_record_time"))
 
@@ -256,20 +271,40 @@ def correlated_purchase_records(pairs: DataFrame) -> DataFrame:
 
 
 def retail_records(purchases: DataFrame) -> DataFrame:
-    """Everything the retail job publishes, as (topic, source position, key, value).
+    """Everything the retail job publishes, as (topic, source position, paired position, key, value).
 
-    A correlated pair has two source positions; its record carries the
-    coffee side's.
+    A correlated pair has the coffee purchase's position as its source and the
+    electronics purchase's as paired position, which is null in other topics.
     """
     purchases = shared(purchases)
     pairs = correlated_purchases(department_branches(purchases))
     pair_records = correlated_purchase_records(pairs).select(
         "topic", F.col("left_partition").alias("source_partition"),
-        F.col("left_offset").alias("source_offset"), "key", "value")
-    return (purchase_topic_records(purchases)
-            .unionByName(pattern_records(purchase_patterns(purchases)))
-            .unionByName(reward_records(running_rewards(purchases)))
-            .unionByName(pair_records))
+        F.col("left_offset").alias("source_offset"), F.col("right_partition").alias("paired_partition"),
+        F.col("right_offset").alias("paired_offset"), "key", "value")
+    return (pair_records
+            .unionByName(purchase_topic_records(purchases), allowMissingColumns=True)
+            .unionByName(pattern_records(purchase_patterns(purchases)), allowMissingColumns=True)
+            .unionByName(reward_records(running_rewards(purchases)), allowMissingColumns=True)
+            .select("topic", "source_partition", "source_offset", "paired_partition", "paired_offset", "key", "value"))
+
+
+def reward_corrections(purchases: DataFrame, feed: DataFrame) -> DataFrame:
+    """Points that customers got more than once for a purchase record that was sent again.
+
+    Records at different positions whose values in ``feed`` are equal byte for
+    byte are one purchase.  Values are compared by a 256-bit digest, counted
+    before the shuffle.  Customers without such repeats are left out.
+    """
+    digests = feed.where(F.col("value").isNotNull()).select("partition", "offset", F.sha2("value", 256).alias("digest")).distinct()
+    points = reward_points(purchases).select("partition", "offset", "customer_id", "purchase_points")
+    sent = points.join(digests, ["partition", "offset"]).groupBy("digest", "customer_id", "purchase_points").agg(
+        (F.count("*") - 1).alias("again"))
+    return sent.groupBy("customer_id").agg(
+        F.sum("again").alias("repeats"), F.sum(wide("purchase_points") * F.col("again")).alias("extra"),
+        F.sum(wide("purchase_points") * (F.col("again") + 1)).alias("total")).where("repeats > 0").select(
+        "customer_id", "repeats", bounded(F.col("extra").cast("decimal(28,0)")).alias("repeated_points"),
+        bounded((F.col("total") - F.col("extra")).cast("decimal(28,0)")).alias("corrected_points"))
 
 
 # Entry points over a data set folder ----------------------------------------
@@ -330,6 +365,10 @@ def late_purchases_from_topic(spark: SparkSession, tables: str) -> DataFrame:
     return late_purchases(valid_purchases(spark, tables))
 
 
+def reward_corrections_from_topic(spark: SparkSession, tables: str) -> DataFrame:
+    return reward_corrections(valid_purchases(spark, tables), topic(spark, tables, PURCHASES))
+
+
 def retail_job(spark: SparkSession, tables: str) -> DataFrame:
     """Every record the retail job publishes to its six topics."""
     return retail_records(valid_purchases(spark, tables))

@@ -10,7 +10,7 @@ never the payload time.  Functions taking a DataFrame compose with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -230,29 +230,28 @@ def session_count_updates(trades: DataFrame, gap_seconds: int = SESSION_GAP_SECO
                        F.col("event_count").alias("trade_count"))
 
 
-def _count_updates(windows: DataFrame, size_seconds: int, chunk_rows: int) -> DataFrame:
-    counted = running_aggregates(windows, [*ACCOUNT_KEY, "window_start"], ARRIVAL,
-                                 _chunk(chunk_rows), {"trade_count": ("sum", F.lit(1))})
+def _count_updates(windows: DataFrame, size_seconds: int) -> DataFrame:
+    """Number each window's trades; a group is one account's trades in one symbol within a window."""
+    group = Window.partitionBy(*ACCOUNT_KEY, "window_start").orderBy(*ARRIVAL)
+    counted = windows.withColumn("trade_count", F.row_number().over(group))
     return counted.select(*ARRIVAL, *ACCOUNT_KEY, "window_start",
                           plus_seconds(F.col("window_start"), size_seconds).alias("window_end"),
                           F.col("trade_count").cast("long").alias("trade_count"))
 
 
-def tumbling_count_updates(trades: DataFrame, size_seconds: int = TUMBLING_SECONDS,
-                           chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def tumbling_count_updates(trades: DataFrame, size_seconds: int = TUMBLING_SECONDS) -> DataFrame:
     """Per trade, in arrival order: the updated count of its tumbling window."""
     windows = trades.select(*ARRIVAL, *ACCOUNT_KEY, window_start(
         F.col("record_time"), size_seconds).alias("window_start"))
-    return _count_updates(windows, size_seconds, chunk_rows)
+    return _count_updates(windows, size_seconds)
 
 
 def hopping_count_updates(trades: DataFrame, size_seconds: int = HOPPING_SECONDS,
-                          slide_seconds: int = HOPPING_SLIDE_SECONDS,
-                          chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                          slide_seconds: int = HOPPING_SLIDE_SECONDS) -> DataFrame:
     """Per trade, in arrival order: the updated counts of its hopping windows."""
     windows = trades.select(*ARRIVAL, *ACCOUNT_KEY, F.explode(hopping_starts(
         F.col("record_time"), size_seconds, slide_seconds)).alias("window_start"))
-    return _count_updates(windows, size_seconds, chunk_rows)
+    return _count_updates(windows, size_seconds)
 
 
 def windowed_key_text(customer: Column, symbol: Column, start: Column, end: Column) -> Column:
@@ -262,7 +261,7 @@ def windowed_key_text(customer: Column, symbol: Column, start: Column, end: Colu
                            F.unix_millis(end).cast("string"))
 
 
-def windowed_count_lines(trades: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def windowed_count_lines(trades: DataFrame) -> DataFrame:
     """The tumbling and hopping count updates as labelled print lines."""
     trades = shared(trades)
 
@@ -273,8 +272,8 @@ def windowed_count_lines(trades: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Dat
             F.col("trade_count").cast("string"))
         return updates.select(F.lit(kind).alias("window_type"), *ARRIVAL, "window_start",
                               line.alias("line"))
-    return (lines(tumbling_count_updates(trades, chunk_rows=chunk_rows), "tumbling")
-            .unionByName(lines(hopping_count_updates(trades, chunk_rows=chunk_rows), "hopping")))
+    return (lines(tumbling_count_updates(trades), "tumbling")
+            .unionByName(lines(hopping_count_updates(trades), "hopping")))
 
 
 def late_trades(trades: DataFrame, window_lateness: int = WINDOW_LATENESS_SECONDS,
@@ -394,9 +393,11 @@ def trading_records(trades: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFram
         return updates.select(F.lit(f"transaction-counts ({kind} window)").alias("output"),
                               *ARRIVAL, key.alias("key"),
                               F.col("trade_count").cast("string").alias("value"))
-    return (topn.unionByName(prints(tumbling_count_updates(trades, chunk_rows=chunk_rows),
-                                    "tumbling"))
-            .unionByName(prints(hopping_count_updates(trades, chunk_rows=chunk_rows), "hopping")))
+    sessions_kept = session_count_updates(trades).where("op > 0").select(
+        *ARRIVAL, *ACCOUNT_KEY, F.col("session_start").alias("window_start"), F.col("session_end").alias("window_end"), "trade_count")
+    return (topn.unionByName(prints(sessions_kept, "session"))
+            .unionByName(prints(tumbling_count_updates(trades), "tumbling"))
+            .unionByName(prints(hopping_count_updates(trades), "hopping")))
 
 
 def trading_job(spark: SparkSession, tables: str) -> DataFrame:

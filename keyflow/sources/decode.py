@@ -31,9 +31,10 @@ from keyflow.operators.masking import MASK_PREFIX, card_groups
 from keyflow.sources.topics import distinct_records, utf8_text
 
 POSITION = ["partition", "offset"]
-# On a stream, how far behind the newest record time a replayed copy may
-# arrive and still be recognised (and a record still be accepted).
-DEFAULT_LATENESS = "6 hours"
+# Columns by which outputs choose records; such filters run before copies are removed.
+FILTERED = {"reason", "department", "employee_id", "price", "symbol"}
+# A number as text; Java's type suffixes and names such as NaN are not numbers.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 # Payload fields: wire name, column name and kind.  Kinds:
 #   text      any string, kept exactly (null when absent)
@@ -88,7 +89,7 @@ def _envelope(feed: DataFrame) -> DataFrame:
 
 
 def decode_payload(feed: DataFrame, spec: list[tuple[str, str, str]],
-                   keep: list[str], lateness: str = DEFAULT_LATENESS,
+                   keep: list[str], lateness: str | None = None,
                    event_time: str | None = "record_time") -> DataFrame:
     """Typed payload columns and a ``reason`` for one JSON topic.
 
@@ -98,8 +99,10 @@ def decode_payload(feed: DataFrame, spec: list[tuple[str, str, str]],
     """
     checked = [w for w, _, kind in spec if kind != "text"]
     text_struct = "struct<" + ", ".join(f"`{w}` string" for w, _, _ in spec) + ">"
-    parsed = (_envelope(_spread(feed))
-              .withColumn("_v", F.try_parse_json(F.col("_text")))
+    # A field given twice has its last value.
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = (_envelope(feed)
+              .withColumn("_v", whole_json(F.col("_text")))
               .withColumn("_s", F.try_variant_get(F.col("_v"), "$", text_struct))
               .withColumn("_p", object_fields(F.col("_v"), checked)))
     first = ["partition", "offset", "record_time", "source_key",
@@ -108,7 +111,7 @@ def decode_payload(feed: DataFrame, spec: list[tuple[str, str, str]],
     for wire, col, kind in spec:
         text = F.col("_s")[wire]
         if kind in ("integer", "number"):
-            first.append(text.try_cast("double").alias(f"_n_{col}"))
+            first.append(F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")).alias(f"_n_{col}"))
         else:
             first.append(text.alias(f"_s_{col}"))
         if kind == "text":
@@ -177,55 +180,52 @@ def decode_payload(feed: DataFrame, spec: list[tuple[str, str, str]],
     return _finish(typed, lateness, event_time)
 
 
-def _spread(feed: DataFrame) -> DataFrame:
-    """Give decoding one task per core when the log arrives in fewer pieces.
+def whole_json(text: Column) -> Column:
+    """``text`` as a VARIANT; null unless it is one JSON value and nothing else.
 
-    Large logs come in many files and splits, which already spread the
-    parsing; a log of a few row groups would otherwise be parsed by a few
-    tasks while the other cores idle.  The spread hashes on the record
-    position, which is also what removing replayed copies needs, so that step
-    reuses this shuffle instead of adding one.
+    The parser stops after the first value, so the text is parsed as the only
+    element of an array.  A text that could close the array itself is also
+    parsed as a field.
     """
-    if feed.isStreaming:
-        return feed
-    cores = feed.sparkSession.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() < cores:
-        return feed.repartition(cores, *POSITION)
-    return feed
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    single = F.try_variant_get(items, "$[1]", "variant").isNull() & (~text.contains("]") | field.isNotNull())
+    return F.when(single, F.try_variant_get(items, "$[0]", "variant"))
 
 
-def _finish(df: DataFrame, lateness: str = DEFAULT_LATENESS,
+def _finish(df: DataFrame, lateness: str | None = None,
             event_time: str | None = "record_time") -> DataFrame:
     """Drop replayed copies after decoding, so the shuffle carries typed columns only.
 
-    On a stream the ``event_time`` column gets its watermark here, with the
-    job's allowed lateness; later event-time operators share it.  A stream
+    On a stream with an allowed ``lateness`` the ``event_time`` column gets
+    its watermark here; later event-time operators share it.  A stream
     whose event time is a payload field passes ``event_time=None`` and
     removes copies itself once invalid rows are gone
     (:func:`keyflow.sources.topics.distinct_records`).
     """
     if df.isStreaming and event_time is None:
         return df
-    return distinct_records(df, time_column=event_time or "record_time", watermark=lateness)
+    return distinct_records(df, time_column=event_time or "record_time", watermark=lateness,
+                            filtered=[c for c in df.columns if c in FILTERED])
 
 
-def decode_purchases(feed: DataFrame, lateness: str = DEFAULT_LATENESS,
+def decode_purchases(feed: DataFrame, lateness: str | None = None,
                      event_time: str | None = "record_time") -> DataFrame:
     """Typed, masked purchases plus ``reason`` (null when valid)."""
     return decode_payload(feed, PURCHASE_SPEC, PURCHASE_COLUMNS, lateness, event_time)
 
 
-def decode_trades(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def decode_trades(feed: DataFrame, lateness: str | None = None) -> DataFrame:
     """Typed trades plus ``reason`` (null when valid)."""
     return decode_payload(feed, TRADE_SPEC, TRADE_COLUMNS, lateness)
 
 
-def decode_quotes(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def decode_quotes(feed: DataFrame, lateness: str | None = None) -> DataFrame:
     """Typed quotes plus ``reason`` (null when valid)."""
     return decode_payload(feed, QUOTE_SPEC, QUOTE_COLUMNS, lateness)
 
 
-def decode_text(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def decode_text(feed: DataFrame, lateness: str | None = None) -> DataFrame:
     """Plain text lines plus ``reason``; only a null value is rejected."""
     env = _envelope(feed)
     typed = env.select(

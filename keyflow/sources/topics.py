@@ -8,6 +8,8 @@ read from Parquet files (batch or file stream) or straight from Kafka.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,15 +58,17 @@ def utf8_text(binary: Column) -> Column:
 
 
 def distinct_records(feed: DataFrame, time_column: str = "timestamp",
-                     watermark: str = "6 hours") -> DataFrame:
+                     watermark: str | None = None, filtered: Sequence[str] = ()) -> DataFrame:
     """One row per record position.
 
-    Rows that share ``(partition, offset)`` are replays of one record.  In a
-    batch the duplicates are removed with a shuffle on the position, which
-    spreads evenly whatever the keys look like.  On a stream the state for
-    this is bounded by a watermark on the record time.
+    Rows that share ``(partition, offset)`` are identical replays of one
+    record, removed with a shuffle that spreads evenly whatever the keys look
+    like.  Later filters on the ``filtered`` columns run before that shuffle.
+    On a stream the seen positions are kept for good, so a partition may lag
+    behind the others by any time.  Jobs with a window give a ``watermark``
+    on ``time_column`` instead, which bounds that state and drops later rows.
     """
-    if feed.isStreaming:
+    if feed.isStreaming and watermark:
         return (feed.withWatermark(time_column, watermark)
                 .dropDuplicatesWithinWatermark(["partition", "offset"]))
-    return feed.dropDuplicates(["partition", "offset"])
+    return feed.dropDuplicates(["partition", "offset", *([] if feed.isStreaming else filtered)])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.plans import ticker
-from keyflow.sinks.tables import append_new_positions, read_if_exists, upsert_snapshot
+from keyflow.sinks.tables import append_new_positions, upsert_snapshot
 from keyflow.sources import decode
 from keyflow.sources.topics import read_topic_stream
 from keyflow.streaming.runner import start_batches
@@ -27,8 +27,8 @@ def ticker_batch_handler(table: str, changes: str, quarantine: str):
         append_new_positions(keyed.select("partition", "offset", "record_time", "symbol",
                                           "price", "quote_time"), changes)
         latest = ticker.latest_quotes(quotes)
-        previous = read_if_exists(batch.sparkSession, f"{table}/v={batch_id - 1}")
-        if previous is not None:
+        if batch_id:
+            previous = batch.sparkSession.read.parquet(f"{table}/v={batch_id - 1}")
             latest = ticker.latest_quotes(
                 previous.unionByName(latest).select(*decode.QUOTE_COLUMNS))
         upsert_snapshot(latest, table, ["symbol"], batch_id)

@@ -9,22 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from keyflow.plans import trading
 from keyflow.sources import decode
 from keyflow.sources.topics import read_topic_stream
 from keyflow.streaming.runner import start_batches, start_to_files
 
-WINDOW_LATENESS = "60 seconds"
-SESSION_LATENESS = "15 minutes"
+# A watermark drops rows that are late by exactly its delay; these may still count.
+WINDOW_LATENESS = "60001 milliseconds"
+SESSION_LATENESS = "900001 milliseconds"
 
 
-def trade_stream(spark: SparkSession, source: str, lateness: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Valid trades from a folder of trade-log files, watermarked on record time."""
+def trade_stream(spark: SparkSession, source: str, lateness: str | None,
+                 max_files_per_trigger: int | None = None, on_error: str = "quarantine") -> DataFrame:
+    """Valid trades from a folder of trade-log files, watermarked on record time if lateness is bounded."""
     feed = read_topic_stream(spark, source, max_files_per_trigger)
-    return decode.valid(decode.decode_trades(feed, lateness))
+    return decode.valid(decode.decode_trades(feed, lateness), on_error)
 
 
 def window_counts(trades: DataFrame, size: str, slide: str | None = None) -> DataFrame:
@@ -70,12 +70,8 @@ STATE_COLUMNS = ["symbol", "industry", "shares", "last_partition", "last_offset"
 
 
 def _symbol_state(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
-    if batch_id == 0:
-        return None
-    try:
-        return spark.read.parquet(f"{state_dir}/v={batch_id - 1}")
-    except AnalysisException:
-        return None
+    """The totals before this batch; a missing version stops the query."""
+    return spark.read.parquet(f"{state_dir}/v={batch_id - 1}") if batch_id else None
 
 
 def merge_symbol_totals(previous: DataFrame | None, trades: DataFrame) -> DataFrame:
@@ -141,17 +137,29 @@ def top_symbols_batch_handler(state_dir: str, output: str):
 
 
 def start_top_symbols(spark, source, output, checkpoint, max_files_per_trigger=None,
-                      available_now=True):
+                      available_now=True, on_error="quarantine"):
     """Maintain the top-five text per industry on the trade stream.
 
     Late trades count fully: there is no window.  State and emitted updates
     live below ``checkpoint`` and ``output``.
     """
-    trades = trade_stream(spark, source, decode.DEFAULT_LATENESS, max_files_per_trigger)
+    trades = trade_stream(spark, source, None, max_files_per_trigger, on_error)
     handler = top_symbols_batch_handler(f"{checkpoint}/symbol_totals", output)
     return start_batches(trades, handler, f"{checkpoint}/query", available_now)
 
 
+def start_trading_job(spark, source, output, checkpoint, max_files_per_trigger=None, available_now=True):
+    """The whole trading job: the top-five lists and all three windowed counts.
+
+    Each output is a query with its own folder below ``output`` and ``checkpoint``.
+    """
+    starts = {"topn-list": start_top_symbols, "session": start_session_counts,
+              "tumbling": start_tumbling_counts, "hopping": start_hopping_counts}
+    return [start(spark, source, f"{output}/{name}", f"{checkpoint}/{name}",
+                  max_files_per_trigger=max_files_per_trigger, available_now=available_now)
+            for name, start in starts.items()]
+
+
 def latest_top_symbols(spark: SparkSession, output: str) -> DataFrame:
     """The last text the job emitted per industry: the topn-list topic compacted."""
     updates = spark.read.parquet(output)
