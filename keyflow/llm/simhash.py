@@ -87,7 +87,7 @@ def trie_leaves(prints: DataFrame, leaf_size: int = LEAF_SIZE) -> list[tuple[int
         while shallow:
             at, node = shallow.pop()
             below = {x: n for x, n in counts.items() if x >> (depth - at) == node} if at < depth else {}
-            size = sum(below.values()) if at < depth else counts[node]
+            size = sum(below.values()) if at < depth else counts.get(node, 0)
             if not size:
                 continue
             if size <= limit or at == BITS:

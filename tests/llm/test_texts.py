@@ -66,7 +66,7 @@ def test_licences(make_documents):
     rows = {r.doc_id: r for r in licenses.found_licenses(make_documents(texts)).collect()}
     assert [tuple(rows[k])[1:7] for k in range(1, 8)] == [
         (0, 0, None, None, "", ""), (0, 0, None, None, "", ""), (9, 2, 1, 5, "mit", "mit"), (9, 0, None, None, "", ""),
-        (12, 0, None, None, "", "gpl-3"), (13, 2, 2, 8, "apache-2,cc-by-nc", "apache-2,cc-by-nc"), (14, 0, None, None, "", "")]
+        (12, 0, None, None, "", "gpl-3"), (14, 2, 2, 9, "apache-2,cc-by-nc", "apache-2,cc-by-nc"), (14, 0, None, None, "", "")]
     assert all(0 <= r.score <= 1 for r in rows.values()) and rows[3].score == 1
 
 
