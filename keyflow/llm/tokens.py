@@ -2,9 +2,10 @@
 
 A byte-level tokenizer always starts a new token at a space that is followed by
 other than white space.  Texts are cut there, each distinct piece is encoded
-once per task, and a text's ids are its pieces' ids joined.  A piece of Latin
-letters and perhaps punctuation behind them is one or two of the tokenizer's own
-words, which its model encodes directly.
+once, and a text's ids are its pieces' ids joined.  A piece of Latin letters and
+perhaps punctuation behind them is one or two of the tokenizer's own words, which
+its model encodes directly; so are two of these with a line break between them.
+A Python worker keeps its encoder, and the pieces it knows, from task to task.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
-#: Distinct pieces remembered by a task, a few hundred bytes each; beyond, it starts anew.
+#: Distinct pieces remembered by a worker, a few hundred bytes each; beyond, it starts anew.
 REMEMBERED = 1 << 19
 #: Latin letters, then ASCII punctuation but for the apostrophe, which may join letters.
-PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\\[-`{-~]*)")
+WORD = "([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\\[-`{-~]*)"
+PLAIN = re.compile(f"{WORD}(?:\n{WORD})?")
 
 
 def byte_characters() -> dict[int, int]:
@@ -35,6 +38,7 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+@lru_cache(maxsize=1)
 def text_encoder(definition: str) -> Callable[[Sequence[str | None]], list[bytes]]:
     """An encoder of texts to ids, each as little-endian unsigned 32-bit integers.
 
@@ -55,6 +59,7 @@ def text_encoder(definition: str) -> Callable[[Sequence[str | None]], list[bytes
     words: dict[str, bytes] = {}
     model, characters = tokenizer.model, byte_characters()
     space = chr(characters[32])
+    line_break = array("I", [x.id for x in model.tokenize(chr(characters[10]))]).tobytes()
 
     def word_ids(word: str) -> bytes:
         ids = words.get(word)
@@ -70,8 +75,13 @@ def text_encoder(definition: str) -> Callable[[Sequence[str | None]], list[bytes
         other = []
         for piece in pieces.difference(known):
             if plain := PLAIN.fullmatch(piece):
-                letters, marks = plain.groups()
-                known[piece] = word_ids(prefix + letters) + word_ids(marks) if marks else word_ids(prefix + letters)
+                letters, marks, next_letters, next_marks = plain.groups()
+                ids = word_ids(prefix + letters)
+                if marks:
+                    ids += word_ids(marks)
+                if next_letters:
+                    ids += line_break + word_ids(next_letters) + (word_ids(next_marks) if next_marks else b"")
+                known[piece] = ids
             else:
                 other.append(piece)
         found = tokenizer.encode_batch_fast([prefix + x for x in other], add_special_tokens=False)
