@@ -10,7 +10,7 @@ taking ``(spark, tables)`` read the ``purchase_feed`` topic log in folder
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -178,12 +178,40 @@ def correlated_purchases(branches: DataFrame, window_seconds: int = JOIN_WINDOW_
         F.col("right_time").alias("second_purchase_time"))
 
 
-def correlated_customer_summary(pairs: DataFrame) -> DataFrame:
-    """Per customer with pairs: pair count, their total worth, earliest and latest pair time."""
-    return pairs.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("pairs"), F.sum("total_amount").alias("total_amount"),
-        F.min("first_purchase_time").alias("first_pair_time"),
-        F.max("first_purchase_time").alias("last_pair_time"))
+def correlated_customer_summary(branches: DataFrame, window_seconds: int = JOIN_WINDOW_SECONDS) -> DataFrame:
+    """Per customer with pairs: pair count, their total worth, earliest and latest coffee time.
+
+    Describes the pairs of :func:`correlated_purchases` without building them.
+    Each purchase counts as often as it has partners in the other branch, and
+    partners are the difference of two running counts over time.  A customer's
+    purchases are added up per instant first and then split by time, so one
+    task's share is bounded by the instants in three windows and not by rows.
+    """
+    reach = window_seconds * 1_000_000
+    first, second = BRANCHES
+    instants = branches.where(F.col("customer_id").isNotNull() & F.col("purchase_time").isNotNull()).groupBy(
+        "customer_id", "purchase_time", "branch").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum(F.col("price") * F.col("quantity")).alias("amount"))
+    # Every instant is counted in its own slice of time and in both neighbours.
+    slices = instants.withColumn("micros", F.unix_micros("purchase_time")).withColumn(
+        "shift", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))).withColumn(
+        "slice", F.floor(F.col("micros") / F.lit(reach)) + F.col("shift"))
+    by_time = Window.partitionBy("customer_id", "slice").orderBy("micros")
+
+    def partners(branch: str) -> Column:
+        purchases = F.when(F.col("branch") == F.lit(branch), F.col("purchases")).otherwise(0)
+        until = F.sum(purchases).over(by_time.rangeBetween(Window.unboundedPreceding, reach))
+        before = F.sum(purchases).over(by_time.rangeBetween(Window.unboundedPreceding, -reach - 1))
+        return until - F.coalesce(before, F.lit(0))
+
+    is_first = F.col("branch") == F.lit(first)
+    paired = slices.withColumn("partners", F.when(is_first, partners(second)).otherwise(partners(first))).where(
+        (F.col("shift") == 0) & (F.col("partners") > 0))
+    first_time = F.when(is_first, F.col("purchase_time"))
+    return paired.groupBy("customer_id").agg(
+        F.sum(F.when(is_first, F.col("purchases") * F.col("partners"))).alias("pairs"),
+        F.sum(F.col("amount") * F.col("partners")).alias("total_amount"),
+        F.min(first_time).alias("first_pair_time"), F.max(first_time).alias("last_pair_time"))
 
 
 def flagged_employee_audit(purchases: DataFrame, employee_id: str = FLAGGED_EMPLOYEE) -> DataFrame:
@@ -354,7 +382,7 @@ def correlated_purchase_records_from_topic(spark: SparkSession, tables: str) ->
 
 
 def correlated_customer_summary_from_topic(spark: SparkSession, tables: str) -> DataFrame:
-    return correlated_customer_summary(correlated_purchases_from_topic(spark, tables))
+    return correlated_customer_summary(department_branches(valid_purchases(spark, tables)))
 
 
 def zip_item_daily_patterns_from_topic(spark: SparkSession, tables: str) -> DataFrame:
