@@ -60,7 +60,7 @@ def _with_key(df: DataFrame, by: Sequence[str | Column], chunk: Column) -> DataF
 
 def running_aggregates(df: DataFrame, by: Sequence[str | Column], order: Sequence[str | Column],
                        chunk: Column, aggregates: dict[str, tuple],
-                       inclusive: bool = True) -> DataFrame:
+                       inclusive: bool = True, keep_input: bool = True) -> DataFrame:
     """Add running aggregates per key along ``order``.
 
     ``aggregates`` maps an output name to ``(kind, expression)`` with kind
@@ -69,13 +69,17 @@ def running_aggregates(df: DataFrame, by: Sequence[str | Column], order: Sequenc
     ``inclusive`` the current row counts; otherwise only earlier rows do
     (null when there are none).  A third tuple element overrides
     ``inclusive`` for one aggregate.  Sums of an empty prefix are 0.
+    Pass ``keep_input=False`` where the caller already keeps ``df`` and frees
+    it, as micro-batches do.
     """
     columns = df.columns
     specs = {name: (spec[0], spec[1], spec[2] if len(spec) > 2 else inclusive)
              for name, spec in aggregates.items()}
     # The keyed rows feed both the chunk totals and the in-chunk windows;
     # keep them (memory, spilling to disk) so the input is computed once.
-    keyed = _with_key(df, by, chunk).persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = _with_key(df, by, chunk)
+    if keep_input:
+        keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     order_cols = [_col(c) for c in order]
     order_struct = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)])
 
@@ -115,11 +119,13 @@ def running_aggregates(df: DataFrame, by: Sequence[str | Column], order: Sequenc
 
 
 def previous_row(df: DataFrame, by: Sequence[str | Column], order: Sequence[str | Column],
-                 chunk: Column, columns: Sequence[str], name: str = "previous") -> DataFrame:
+                 chunk: Column, columns: Sequence[str], name: str = "previous",
+                 keep_input: bool = True) -> DataFrame:
     """Add ``name``: a struct of ``columns`` from the key's previous row, or null.
 
     Inside a chunk the previous row comes from the rows before it; for a
     chunk's first row it is the last row of the key's nearest earlier chunk.
     """
     value = F.struct(*[F.col(c) for c in columns])
-    return running_aggregates(df, by, order, chunk, {name: ("last", value)}, inclusive=False)
+    return running_aggregates(df, by, order, chunk, {name: ("last", value)}, inclusive=False,
+                              keep_input=keep_input)

@@ -57,11 +57,12 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
                         "_q.partition", "_q.offset")
 
 
-def latest_quote_changelog(quotes: DataFrame, chunk_seconds: int = SCAN_CHUNK_SECONDS) -> DataFrame:
+def latest_quote_changelog(quotes: DataFrame, chunk_seconds: int = SCAN_CHUNK_SECONDS,
+                           keep_input: bool = True) -> DataFrame:
     """Every accepted quote with the price and time it replaces in the table."""
     rows = keyed_quotes(quotes).select(*ARRIVAL, "symbol", "price", "quote_time")
     with_prev = previous_row(rows, ["symbol"], ARRIVAL, time_chunk("record_time", chunk_seconds),
-                             ["price", "quote_time"], name="_prev")
+                             ["price", "quote_time"], name="_prev", keep_input=keep_input)
     previous_time = F.col("_prev.quote_time")
     out_of_order = F.coalesce(F.col("quote_time") < previous_time, F.lit(False))
     return with_prev.select(

@@ -15,23 +15,24 @@ from keyflow.streaming.runner import start_batches
 def ticker_batch_handler(table: str, changes: str, quarantine: str):
     """Upsert each micro-batch's latest quote per symbol; log every accepted quote.
 
-    The table is versioned by batch id and the change feed and quarantine
-    are appended by position, so a replayed batch changes nothing twice.
-    Arrival order across batches is kept by comparing arrival positions.
+    The change feed holds what each quote replaces, the first of a batch from
+    the table's previous version.  Table and change feed have one folder per
+    batch id, so a replayed batch replaces its own rows.  The quarantine is
+    appended by position.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        quotes = decode.valid(batch)
+        quotes = decode.valid(batch).select(*decode.QUOTE_COLUMNS)
         append_new_positions(decode.quarantine(batch), quarantine)
-        keyed = ticker.keyed_quotes(quotes)
-        append_new_positions(keyed.select("partition", "offset", "record_time", "symbol",
-                                          "price", "quote_time"), changes)
-        latest = ticker.latest_quotes(quotes)
+        known = quotes
         if batch_id:
-            previous = batch.sparkSession.read.parquet(f"{table}/v={batch_id - 1}")
-            latest = ticker.latest_quotes(
-                previous.unionByName(latest).select(*decode.QUOTE_COLUMNS))
-        upsert_snapshot(latest, table, ["symbol"], batch_id)
+            previous = batch.sparkSession.read.parquet(f"{table}/v={batch_id - 1}").select(*decode.QUOTE_COLUMNS)
+            known = previous.unionByName(quotes)
+        feed = ticker.latest_quote_changelog(known, keep_input=False)
+        if batch_id:
+            feed = feed.join(previous.select("partition", "offset"), ["partition", "offset"], "left_anti")
+        feed.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
+        upsert_snapshot(ticker.latest_quotes(known), table, ["symbol"], batch_id)
         batch.unpersist()
     return handle
 

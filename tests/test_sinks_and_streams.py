@@ -45,7 +45,8 @@ def test_streaming_ticker_keeps_last_arrival(spark, tmp_path):
     q.awaitTermination()
     table = sticker.latest_quote_table(spark, out).collect()
     assert [(r.symbol, r.price) for r in table] == [("ZAB", 9.0)]
-    assert spark.read.parquet(os.path.join(out, "changes")).count() == 2
+    changes = spark.read.parquet(os.path.join(out, "changes")).orderBy("offset").collect()
+    assert [(r.offset, r.price, r.previous_price, r.out_of_order) for r in changes] == [(0, 10.0, None, False), (1, 9.0, 10.0, True)]
     assert [r.offset for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()] == [2]
 
 
