@@ -1,10 +1,10 @@
-"""Find licence notices by their rare words, the words' positions and key phrases.
+"""Find licence notices by their words, the words' positions and key phrases.
 
 Notices of known licences form an index from word to its places in them.  A
-text's licence words with the highest inverse notice frequency are looked up;
-each hit says where in the text the notice would start.  Where several
-different words agree, the notice is a candidate, and it counts if one of its
-mandatory key phrases stands there.  Some phrases count wherever they stand.
+notice counts only where one of its mandatory key phrases stands, so all licence
+words within reach of a key phrase are looked up, and no others.  Each hit says
+where in the text the notice would start; it counts where several different
+words agree.  Some phrases count wherever they stand.
 """
 
 from __future__ import annotations
@@ -40,18 +40,17 @@ NOTICES = [
     ("unlicense", "this is free and unencumbered software released into the public domain", ("free and unencumbered software",)),
 ]
 
-#: Different licence words looked up per text, and how many of them must agree on a notice's start.
-LOOKED_UP = 12
+#: Different words that must agree on a notice's start, and how many give the full score.
 AGREEING = 3
+FULL_SCORE = 12
 #: Words by which the starts may differ.
 SHIFT = 4
 
 
 class NoticeIndex(NamedTuple):
-    """Known word hashes in order, their inverse notice frequency, and the notices' words."""
+    """Known word hashes in order, and the notices' words."""
 
     words: np.ndarray
-    rarity: np.ndarray
     begin: np.ndarray
     notice: np.ndarray
     place: np.ndarray
@@ -62,8 +61,7 @@ def notice_index() -> NoticeIndex:
     word, notice, place = (np.array(x) for x in zip(*sorted(found), strict=True))
     words, begin = np.unique(word, return_index=True)
     begin = np.append(begin, len(word))
-    used = np.array([len(set(notice[a:b])) for a, b in zip(begin, begin[1:], strict=False)])
-    return NoticeIndex(words.astype(np.uint64), np.log(len(NOTICES) / used), begin, notice, place)
+    return NoticeIndex(words.astype(np.uint64), begin, notice, place)
 
 
 def phrase_starts(words: Words, phrase: str) -> np.ndarray:
@@ -75,20 +73,25 @@ def phrase_starts(words: Words, phrase: str) -> np.ndarray:
     return at[words.row[at] == words.row[at + len(hashes) - 1]]
 
 
-def candidates(words: Words, first: np.ndarray, index: NoticeIndex) -> Iterator[tuple[int, int, int, float]]:
-    """``(row, notice, start, share of its looked-up words that agree)``; ``start`` counts all words of the group."""
-    known = np.minimum(np.searchsorted(index.words, words.hash), len(index.words) - 1)
-    hits = np.flatnonzero((index.words[known] == words.hash) & (index.rarity[known] > 0))
+def within_reach(count: int, phrases: dict[str, np.ndarray]) -> np.ndarray:
+    """Positions among ``count`` words that a notice around one of the key phrases can cover."""
+    change = np.zeros(count + 1, np.int64)
+    for _, text, own in NOTICES:
+        reach = len(text.split()) + 4 * SHIFT
+        for phrase in own:
+            np.add.at(change, np.maximum(phrases[phrase] - reach, 0), 1)
+            np.add.at(change, np.minimum(phrases[phrase] + reach, count), -1)
+    return np.flatnonzero(np.cumsum(change[:-1]))
+
+
+def candidates(words: Words, first: np.ndarray, index: NoticeIndex, phrases: dict[str, np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
+    """``(row, notice, start, number of its different words that agree)``; ``start`` counts all words of the group."""
+    near = within_reach(len(words.hash), phrases)
+    known = np.minimum(np.searchsorted(index.words, words.hash[near]), len(index.words) - 1)
+    own = index.words[known] == words.hash[near]
+    hits, word = near[own], known[own]
     if not len(hits):
         return
-    row, word = words.row[hits], known[hits]
-    # The rarest different licence words of each text.
-    pairs = np.unique(np.stack([row, -index.rarity[word], word]), axis=1)
-    rank = np.arange(pairs.shape[1]) - np.searchsorted(pairs[0], pairs[0])
-    chosen = pairs[:, rank < LOOKED_UP]
-    keys = chosen[0].astype(np.int64) * len(index.words) + chosen[2].astype(np.int64)
-    own = np.isin(row * len(index.words) + word, keys)
-    hits, word = hits[own], word[own]
     size = index.begin[word + 1] - index.begin[word]
     at = np.repeat(index.begin[word] - (np.cumsum(size) - size), size) + np.arange(size.sum())
     hits, word = np.repeat(hits, size), np.repeat(word, size)
@@ -120,12 +123,13 @@ def scan(texts: pa.Array, index: NoticeIndex) -> list[tuple]:
         labels = {row: set(found) for row, found in base.items()}
         score = {row: 1.0 for row in base}
         keyed = {phrase: phrase_starts(words, phrase) for _, _, phrases in NOTICES for phrase in phrases}
-        for row, notice, start, agreeing in candidates(words, first, index):
+        for row, notice, start, agreeing in candidates(words, first, index, keyed):
             label, text, phrases = NOTICES[notice]
-            low, high = start - 2 * SHIFT, start + len(text.split()) + 2 * SHIFT
-            if any((((at := keyed[p]) >= low) & (at < high) & (words.row[at] == row)).any() for p in phrases):
+            low = max(start - 2 * SHIFT, first[row])
+            high = min(start + len(text.split()) + 2 * SHIFT, first[row] + count[row])
+            if any(np.searchsorted(keyed[p], low) < np.searchsorted(keyed[p], high) for p in phrases):
                 labels.setdefault(row, set()).add(label)
-                share = min(1.0, agreeing / min(LOOKED_UP, notice_size[notice]))
+                share = min(1.0, agreeing / min(FULL_SCORE, notice_size[notice]))
                 score[row] = max(score.get(row, 0.0), share)
         for row in range(len(bounds) - 1):
             at = places.get(row)

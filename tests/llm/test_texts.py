@@ -70,6 +70,15 @@ def test_licences(make_documents):
     assert all(0 <= r.score <= 1 for r in rows.values()) and rows[3].score == 1
 
 
+def test_licences_beside_other_notices_and_in_long_texts(make_documents):
+    gpl = "This program is licensed under the GNU General Public License, version 3."
+    english = "You may copy any file or form that they are not by into, to deal with all the charge of a person. " * 300  # invented filler
+    notices = {label: notice for label, notice, _ in licenses.NOTICES}
+    texts = [f"{notices['mit']}. {gpl}", f"{english} {gpl} {english}", " and so on and on ".join(notices.values()), english]
+    rows = {r.doc_id: r.labels for r in licenses.found_licenses(make_documents(texts)).collect()}
+    assert rows == {1: "gpl-3,mit", 2: "gpl-3", 3: ",".join(sorted(notices)), 4: ""}
+
+
 def test_targets_share_the_excess_of_bounded_sources(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 10), ("c", 500), (None, 90), ("a", 0)], "source string, size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
