@@ -21,23 +21,29 @@ ESCAPES = (("\\", "\\s"), ("<", "\\l"), (">", "\\g"))
 SCALAR = ": (STRING|VOID|BOOLEAN|BIGINT|DOUBLE|DECIMAL\\([0-9,]+\\))"
 #: Names that layouts use for the roles of the canonical turns.
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
+#: Lets JSON texts have any length; without it they end at 20 million characters.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+#: Every string of a JSON text, with its first 20 characters as group 1.  No field name of a layout is as long.
+JSON_STRING = r'("(?:[^"\\]|\\u[0-9a-fA-F]{4}|\\.){0,20}+)(?:[^"\\]++|\\.)*+"'
 
+#: Reads a record's field, given its name and type.
+Reader = Callable[[str, str], Column]
 
-def field(record: Column, path: str) -> Column:
-    return F.coalesce(F.variant_get(record, path, "string"), F.lit(""))
+
+def field(read: Reader, name: str) -> Column:
+    return F.coalesce(read(name, "string"), F.lit(""))
 
 
 def turn(role: str, text: Column) -> Column:
     return F.struct(F.lit(role).alias("role"), text.alias("text"))
 
 
-def turn_list(path: str, role: str, text: str) -> Callable[[Column], Column]:
+def turn_list(name: str, role: str, text: str) -> Callable[[Reader], Column]:
     """Turns from an array of objects with a role and a text field."""
-    def read(record: Column) -> Column:
-        kind = f"array<struct<`{role}`:string,`{text}`:string>>"
-        return F.transform(F.variant_get(record, path, kind), lambda x: F.struct(
+    def turns(read: Reader) -> Column:
+        return F.transform(read(name, f"array<struct<`{role}`:string,`{text}`:string>>"), lambda x: F.struct(
             F.coalesce(x[role], F.lit("")).alias("role"), F.coalesce(x[text], F.lit("")).alias("text")))
-    return read
+    return turns
 
 
 def renamed_roles(turns: Column) -> Column:
@@ -49,18 +55,18 @@ def renamed_roles(turns: Column) -> Column:
 
 
 #: Layouts by their field names, written as the schema text without scalar types.
-LAYOUTS: dict[str, Callable[[Column], Column]] = {
-    "OBJECT<messages: ARRAY<OBJECT<content, role>>>": turn_list("$.messages", "role", "content"),
-    "OBJECT<messages: ARRAY<VOID>>": lambda record: F.array().cast(TURNS),
+LAYOUTS: dict[str, Callable[[Reader], Column]] = {
+    "OBJECT<messages: ARRAY<OBJECT<content, role>>>": turn_list("messages", "role", "content"),
+    "OBJECT<messages: ARRAY<VOID>>": lambda read: F.array().cast(TURNS),
     "OBJECT<conversations: ARRAY<OBJECT<from, value>>>":
-        lambda record: renamed_roles(turn_list("$.conversations", "from", "value")(record)),
+        lambda read: renamed_roles(turn_list("conversations", "from", "value")(read)),
     "OBJECT<completion, prompt>":
-        lambda record: F.array(turn("user", field(record, "$.prompt")), turn("assistant", field(record, "$.completion"))),
+        lambda read: F.array(turn("user", field(read, "prompt")), turn("assistant", field(read, "completion"))),
     "OBJECT<instruction, output>":
-        lambda record: F.array(turn("user", field(record, "$.instruction")), turn("assistant", field(record, "$.output"))),
+        lambda read: F.array(turn("user", field(read, "instruction")), turn("assistant", field(read, "output"))),
     "OBJECT<instruction, output, system>":
-        lambda record: F.array(turn("system", field(record, "$.system")), turn("user", field(record, "$.instruction")),
-                               turn("assistant", field(record, "$.output"))),
+        lambda read: F.array(turn("system", field(read, "system")), turn("user", field(read, "instruction")),
+                               turn("assistant", field(read, "output"))),
 }
 
 
@@ -70,16 +76,35 @@ def layout_fingerprint(record: Column) -> Column:
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:
-    """Replace the JSON column ``record`` by ``turns``, an array of role and text.
+    """Replace the JSON column ``record`` by ``turns``, an array of role and text, and ``problem``.
 
     Null fields read as empty text.  Records that are null, not valid JSON or of
-    an unknown layout get null turns.
+    an unknown layout get null turns; ``problem`` says why a record that is not
+    null has none.
+
+    A variant holds 128 MB and texts of 20 million characters.  Larger records
+    are read as text, and their layout is taken from a copy with short texts.
     """
-    read = records.withColumn("record", F.try_parse_json("record")).withColumn("layout", layout_fingerprint(F.col("record")))
+    failed = F.when(F.col("variant").isNull(), F.col("record"))
+    outline = F.when(F.col("fields").isNotNull(), F.regexp_replace("record", JSON_STRING, '$1"'))
+    read = (records.withColumn("variant", F.try_parse_json("record"))
+            .withColumn("fields", F.from_json(failed, "map<string,string>", ANY_LENGTH))
+            .withColumn("layout", layout_fingerprint(F.coalesce("variant", F.try_parse_json(outline)))))
+
+    def from_variant(name: str, kind: str) -> Column:
+        return F.variant_get("variant", f"$.{name}", kind)
+
+    def from_fields(name: str, kind: str) -> Column:
+        text = F.col("fields")[name]
+        return text if kind == "string" else F.from_json(text, kind, ANY_LENGTH)
+
     turns = F.lit(None).cast(TURNS)
     for layout, mapping in LAYOUTS.items():
-        turns = F.when(F.col("layout") == F.xxhash64(F.lit(layout)), mapping(F.col("record")).cast(TURNS)).otherwise(turns)
-    return read.withColumn("turns", turns).drop("record", "layout")
+        found = F.when(F.col("variant").isNotNull(), mapping(from_variant).cast(TURNS)).otherwise(mapping(from_fields).cast(TURNS))
+        turns = F.when(F.col("layout") == F.xxhash64(F.lit(layout)), found).otherwise(turns)
+    problem = (F.when(F.col("record").isNull() | F.col("turns").isNotNull(), None)
+               .when(F.col("variant").isNull() & F.col("fields").isNull(), "not valid JSON").otherwise("unknown layout"))
+    return read.withColumn("turns", turns).withColumn("problem", problem).drop("record", "variant", "fields", "layout")
 
 
 def escaped(text: Column) -> Column:

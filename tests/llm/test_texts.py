@@ -154,6 +154,23 @@ def test_chat_layouts_reach_the_same_turns(spark):
     assert [r.turns for r in found[4:]] == [None, None, None, []]
 
 
+def test_chat_records_of_any_length_are_read(spark):
+    # Invented turns; a text of 21 million characters and one with escapes at every place.
+    escapes = 'é"\\\n😀'
+    text = F.concat(F.lit(json.dumps(escapes * 9)[:-1]), F.repeat(F.lit("ab\\n"), F.col("id").cast("int") + 7_000_000), F.lit('"'))
+    records = [F.concat(F.lit('{"messages": [{"role": "user", "content": '), text, F.lit('}, {"content": null, "role": "assistant"}]}')),
+               F.concat(F.lit('{"completion": "[1]", "prompt": '), text, F.lit("}")),
+               F.concat(F.lit('{"completion": {"a": 1}, "prompt": '), text, F.lit("}")), F.concat(F.lit('{"prompt": '), text)]
+    rows = spark.range(0, 4, 1, 1).select(F.coalesce(*[F.when(F.col("id") == k, x) for k, x in enumerate(records)]).alias("record"))
+    found = chat.canonical_turns(rows).select("problem", F.transform("turns", lambda x: F.struct(
+        x["role"], F.length(x["text"]), F.left(x["text"], F.lit(60)))).alias("turns")).collect()
+    start = (escapes * 9 + "ab\nab\nab\nab\nab\nab\n")[:60]
+    size = 9 * len(escapes) + 21_000_000
+    assert [r.turns and [tuple(x) for x in r.turns] for r in found] == [
+        [("user", size, start), ("assistant", 0, "")], [("user", size + 3, start), ("assistant", 3, "[1]")], None, None]
+    assert [r.problem for r in found] == [None, None, "unknown layout", "not valid JSON"]
+
+
 def test_conversations_keep_repeated_and_null_turns(spark):
     rows = spark.createDataFrame([(1, 1, "assistant", "b"), (1, 0, "user", None), (1, None, None, "x"), (1, 1, "assistant", "b")],
                                  "conv_id long, turn long, role string, text string")
