@@ -3,7 +3,7 @@
 Only documents longer than a sequence are cut.  Which pieces share a sequence
 follows from their lengths alone, so the driver packs the counts per length, at
 most one per possible length, and tasks look up the place of their pieces by
-length and running number.  No token passes through the driver or a shuffle.
+length and running number.  No token passes through the driver.
 """
 
 from __future__ import annotations
@@ -101,16 +101,19 @@ def packed(cut: DataFrame, sequence: int = SEQUENCE) -> DataFrame:
 
 
 def packed_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """Place of every piece of every document; ``ids_crc32`` is the checksum of its ids.
+    """Every piece of every document: its token ids and their place in a sequence.
 
-    Null and empty texts are one piece that holds the end id.  Rows that share
-    an id are packed each for itself.
+    The pieces of one ``sequence_id`` in order of ``offset`` are the sequence;
+    ``ids`` are little-endian unsigned 32-bit integers.  Null and empty texts are
+    one piece that holds the end id.  Rows that share an id are packed each for
+    itself.
     """
-    cut = stored(pieces(documents, tokenizer), "pieces")
-    return packed(cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "task", "number")
-                  ).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return packed(stored(pieces(documents, tokenizer), "pieces")).select(
+        "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
 def document_packing(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents packed into sequences of 1024 tokens."""
-    return packed_documents(table(spark, tables, "documents"), tokenizer_file())
+    """All documents packed into sequences of 1024 tokens; ``ids_crc32`` is the checksum of a piece's ids."""
+    cut = stored(pieces(table(spark, tables, "documents"), tokenizer_file()), "pieces")
+    return packed(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -84,7 +84,7 @@ def test_packed_pieces_rebuild_every_document(make_documents, odd_texts, ids_of)
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
         assert r.start == ends.get(r.doc_id, 0)
         assert r.length == 1024 or r.piece == 0 and r.length < 1024
-        assert checksum(ids[r.doc_id][r.start:r.start + r.length]) == r.ids_crc32
+        assert np.frombuffer(r.ids, "<u4").tolist() == ids[r.doc_id][r.start:r.start + r.length]
         ends[r.doc_id] = r.start + r.length
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
     assert ends == {k: len(x) for k, x in ids.items()}
@@ -97,6 +97,14 @@ def test_packed_pieces_rebuild_every_document(make_documents, odd_texts, ids_of)
     assert len(sequences) <= 1.02 * sum(map(len, ids.values())) / 1024 + 1
 
 
+def test_packing_of_a_table_has_checksums_of_the_ids(spark, tmp_path, make_documents, ids_of):
+    texts = ["a b c", None, "one two three " * 900]
+    make_documents(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = packing.document_packing(spark, str(tmp_path)).collect()
+    assert sum(r.length for r in rows) == sum(len(ids_of(x)) + 1 for x in texts)
+    assert all(checksum([*ids_of(texts[r.doc_id - 1]), 2][r.start:r.start + r.length]) == r.ids_crc32 for r in rows)
+
+
 def test_repeated_documents_are_packed_each_for_itself(make_documents):
     documents = make_documents(["a b c"])
     rows = packing.packed_documents(documents.unionAll(documents).unionAll(documents), tokenizer_file()).collect()
