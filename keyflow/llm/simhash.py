@@ -19,7 +19,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import components, local_roots
@@ -53,14 +53,18 @@ def fingerprint(text: bytes | None, shingle: int = SHINGLE) -> int:
     return int(np.packbits(2 * set_bits > count, bitorder="little").view("<u8")[0])
 
 
+def text_prints(texts: pa.Array, shingle: int = SHINGLE) -> pa.Array:
+    """The fingerprints' 64 bits as longs."""
+    found = np.fromiter((fingerprint(x.as_py(), shingle) for x in texts.cast(pa.binary())), np.uint64, len(texts))
+    return pa.array(found.view(np.int64))
+
+
 def fingerprints(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """``doc_id, print`` (the fingerprint's 64 bits as a long) of every row; null texts give zero."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
-            found = np.fromiter((fingerprint(x.as_py(), shingle) for x in texts), np.uint64, len(texts))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), text_prints(batch.column(1), shingle)], ["doc_id", "print"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id long, print long")
 
@@ -212,6 +216,14 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, leaf_size: int = LEA
             .groupBy("group").applyInArrow(follow, "a long, b long"))
 
 
+def rooted_prints(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``print, first_id, root``: each distinct fingerprint, its smallest id and its group of near duplicates."""
+    distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    roots = components(near_links(distinct, max_bits))
+    return (distinct.join(roots, F.col("print") == F.col("node"), "left")
+            .select("print", "first_id", F.coalesce("root", "print").alias("root")))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every row of ``documents``.
 
@@ -221,10 +233,7 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, max_bits: int
     component that holds another id.
     """
     prints = stored(fingerprints(documents, shingle), "fingerprints")
-    distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = components(near_links(distinct, max_bits))
-    rooted = (distinct.join(roots, F.col("print") == F.col("node"), "left")
-              .select("print", "first_id", F.coalesce("root", "print").alias("root")))
+    rooted = rooted_prints(prints, max_bits)
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = rooted.join(named, "root").select("print", "component_id")
     return (prints.join(classes, "print")
@@ -234,12 +243,28 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, max_bits: int
 def distinct_documents(documents: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """One row of each group of near duplicates: the one with the smallest id, all its columns kept.
 
-    Rows that share an id count as one document.
+    Null ids come last.  Rows that share an id, or have none, are told apart by
+    their fingerprints, so texts that are no near duplicates all stay.
     """
-    leaders = (near_duplicates(documents, shingle, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-               .select(F.col("doc_id").alias("leader")).distinct())
-    return (documents.join(leaders, documents["doc_id"].eqNullSafe(leaders["leader"]), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    prints = stored(fingerprints(documents, shingle), "fingerprints")
+    first = F.min(F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "print"))
+    leaders = (rooted_prints(prints, max_bits).groupBy("root").agg(first.alias("first"))
+               .select(F.col("first.first_id").alias("leader"), F.col("first.print").alias("leader_print")))
+    rows = prints.groupBy("doc_id").agg((F.count("*") > 1).alias("shared"))
+    leaders = stored(leaders.join(rows, F.col("leader").eqNullSafe(F.col("doc_id"))).drop("doc_id"), "leaders")
+    shared = leaders.where("shared")
+
+    @F.arrow_udf("long")
+    def print_of(texts: pa.Array) -> pa.Array:
+        return text_prints(texts, shingle)
+
+    def led(rows: DataFrame, by: DataFrame, *more: Column) -> DataFrame:
+        return rows.join(by, [rows["doc_id"].eqNullSafe(by["leader"]), *more], "left_semi")
+
+    again = led(documents, shared).withColumn("row_print", print_of("text"))
+    return led(documents, leaders.where("not shared")).unionByName(
+        led(again, shared, F.col("row_print") == F.col("leader_print"))
+        .dropDuplicates(["doc_id", "row_print"]).drop("row_print"))
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

@@ -50,6 +50,12 @@ def test_repeated_rows_count_as_one_document(make_documents):
     assert sorted(r.doc_id for r in simhash.distinct_documents(documents.unionAll(documents)).collect()) == [1, 2]
 
 
+def test_different_texts_without_an_id_or_with_the_same_one_all_stay(spark):
+    rows = [(None, "a b c d"), (None, "e f g h"), (None, "e f g h"), (3, "i j k l"), (3, "m n o p"), (4, "a b c d"), (5, "q r s t"), (3, "q r s t")]
+    kept = simhash.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(4, "a b c d"), *rows[2:5], rows[7]], key=str)
+
+
 @pytest.mark.parametrize("leaf_size", [1, 20, 5000])
 def test_trie_finds_the_same_groups_however_it_is_cut(spark, leaf_size):
     random = np.random.default_rng(3)
