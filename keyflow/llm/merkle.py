@@ -18,10 +18,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.storage import stored, table
+from keyflow.llm.storage import stored
 
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 #: Binary digits of a rank within a block: a block has up to 1024 leaves.
@@ -99,12 +99,13 @@ def unfolded(below: Column, size: Column, path: Column, digits: int) -> Column:
     return down(below, digits - 1, F.lit(0).cast("long"), [])
 
 
-def proofs(leaves: DataFrame, order: Sequence[str], digits: int = DIGITS, above: DataFrame | None = None) -> DataFrame:
+def proofs(leaves: DataFrame, order: Sequence[str], digits: int = DIGITS, over_trees: bool = True) -> DataFrame:
     """``tree, row, hash, subroot, path, root`` of every leaf.
 
     ``leaves`` has ``tree``, ``hash``, a struct ``row`` that is passed through
     and the columns of ``order``.  ``path`` lists what stands before and after
-    the running digest at every level, from the leaf to the root over all trees.
+    the running digest at every level, from the leaf to the root over all trees,
+    or only to its tree's subroot.
     """
     nodes, tiers = ranked(leaves, order), []
     largest = nodes.agg(F.max("size")).first()[0] or 0
@@ -115,10 +116,10 @@ def proofs(leaves: DataFrame, order: Sequence[str], digits: int = DIGITS, above:
         largest = (largest - 1 >> digits) + 1 if largest else 0
     paths = nodes.select("tree", F.col("rank").alias("block"), F.col("hash").alias("subroot"),
                          F.array().cast(STEPS).alias("path"), F.lit(None).cast("string").alias("root"))
-    if above is None:
+    if over_trees:
         # The last tree has one leaf for each group.
         tops = nodes.select(F.lit(0).alias("tree"), "hash", F.struct("tree").alias("row"), F.col("tree").alias("group"))
-        last = proofs(tops, ["group"], digits, above=tops)
+        last = proofs(tops, ["group"], digits, over_trees=False)
         paths = last.select("row.tree", F.lit(0).cast("long").alias("block"), F.col("hash").alias("subroot"), "path",
                             F.col("subroot").alias("root"))
     for tier in reversed(tiers):
@@ -166,15 +167,9 @@ def manifest(documents: DataFrame, columns: Sequence[str] = COLUMNS, tree: str =
         F.coalesce("row.changed", "hash").alias("changed_leaf"))
 
 
-def tampered(name: str, column: str, every: int = 7) -> Column:
-    """``column`` plus one on the rows whose ``name`` has a checksum that ``every`` divides."""
-    chosen = F.crc32(F.col(name).cast("string").cast("binary")) % every == 0
-    return F.when(chosen, F.col(column) + 1).otherwise(F.col(column))
-
-
-def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
-    """Manifest of all documents, checked against a copy in which every seventh row is tampered with."""
-    rows = manifest(table(spark, tables, "documents"), changed={"n_chars": tampered("doc_id", "n_chars")})
+def verified_manifest(documents: DataFrame, changed: dict[str, Column] | None = None, **how: object) -> DataFrame:
+    """The :func:`manifest` with digests of the proofs, and whether each row with its ``changed`` values still leads to the root."""
+    rows = manifest(documents, changed=changed, **how)
     root = folded(F.col("changed_leaf"), F.col("path"))
-    return rows.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"),
+    return rows.select(rows.columns[0], "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"),
                        root.alias("folded_root"), root.eqNullSafe(F.col("root")).alias("verified"))

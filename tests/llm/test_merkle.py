@@ -5,6 +5,7 @@ import random
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyflow.llm import merkle
 
@@ -60,10 +61,11 @@ def documents(seed, count):
 
 
 @pytest.mark.parametrize(("seed", "count"), [(1, 1), (4, 300)])
-def test_manifest_equals_plain_trees(spark, tmp_path, seed, count):
+def test_manifest_equals_plain_trees(spark, seed, count):
     rows = documents(seed, count)
-    spark.createDataFrame([(*r, "clash", 1, "clash") for r in rows], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
-    found = {r[0]: tuple(r[1:]) for r in merkle.document_manifest(spark, str(tmp_path)).collect()}
+    table = spark.createDataFrame([(*r, "clash", 1, "clash") for r in rows], SCHEMA)
+    counted = F.expr("n_chars + if(crc32(cast(cast(doc_id AS string) AS binary)) % 7 = 0, 1, 0)")
+    found = {r[0]: tuple(r[1:]) for r in merkle.verified_manifest(table, {"n_chars": counted}).collect()}
     assert found == expected(rows)
 
 
