@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.storage import table
+from keyflow.llm.storage import stored, table
 
 MAX_RATE = 3
 WEIGHTS = (1, 2, 3)
@@ -67,7 +67,8 @@ def with_copies(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
                             F.col("source"), word_count(F.col("text")).alias("size"))
     targets = source_targets(documents.select("source", word_count(F.col("text")).alias("size")))
-    named = targets.withColumnRenamed("source", "target_source")
+    # Stored, the table of sources has a known size, and documents need no shuffle while it is small.
+    named = stored(targets.withColumnRenamed("source", "target_source"), "source-targets")
     return (rows.join(named, F.col("source").eqNullSafe(F.col("target_source")), "left")
             .withColumn("copies", copies(F.col("rate"), F.col("row.doc_id"))))
 

@@ -79,7 +79,8 @@ def packed(cut: DataFrame, sequence: int = SEQUENCE) -> DataFrame:
     places = cut.sparkSession.sparkContext.broadcast(slots(pack(counts, sequence)))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = per_task.select("length", "task", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("before"))
-    numbered = (cut.join(before, ["length", "task"]).withColumn("number", F.col("number") + F.col("before"))
+    # Stored, the counts have a known size, and token ids need no shuffle while they are small.
+    numbered = (cut.join(stored(before, "piece-counts"), ["length", "task"]).withColumn("number", F.col("number") + F.col("before"))
                 .drop("before", "task"))
     length_at, number_at = numbered.columns.index("length"), numbered.columns.index("number")
 

@@ -19,7 +19,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import components, local_roots
@@ -243,28 +243,27 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, max_bits: int
 def distinct_documents(documents: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """One row of each group of near duplicates: the one with the smallest id, all its columns kept.
 
-    Null ids come last.  Rows that share an id, or have none, are told apart by
-    their fingerprints, so texts that are no near duplicates all stay.
+    Null ids come last.  Rows are told apart by a number of their own, so rows
+    that share an id, or have none, all stay unless their texts are near
+    duplicates.  The documents are stored once with their fingerprints; only the
+    numbers of the rows to drop are looked up, which are few in most corpora.
     """
-    prints = stored(fingerprints(documents, shingle), "fingerprints")
-    first = F.min(F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "print"))
-    leaders = (rooted_prints(prints, max_bits).groupBy("root").agg(first.alias("first"))
-               .select(F.col("first.first_id").alias("leader"), F.col("first.print").alias("leader_print")))
-    rows = prints.groupBy("doc_id").agg((F.count("*") > 1).alias("shared"))
-    leaders = stored(leaders.join(rows, F.col("leader").eqNullSafe(F.col("doc_id"))).drop("doc_id"), "leaders")
-    shared = leaders.where("shared")
 
     @F.arrow_udf("long")
     def print_of(texts: pa.Array) -> pa.Array:
         return text_prints(texts, shingle)
 
-    def led(rows: DataFrame, by: DataFrame, *more: Column) -> DataFrame:
-        return rows.join(by, [rows["doc_id"].eqNullSafe(by["leader"]), *more], "left_semi")
-
-    again = led(documents, shared).withColumn("row_print", print_of("text"))
-    return led(documents, leaders.where("not shared")).unionByName(
-        led(again, shared, F.col("row_print") == F.col("leader_print"))
-        .dropDuplicates(["doc_id", "row_print"]).drop("row_print"))
+    whole = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
+    marked = stored(documents.select(whole.alias("document"), print_of("text").alias("print"),
+                                     F.monotonically_increasing_id().alias("row")), "marked-documents")
+    name = F.col("document.doc_id")
+    first = F.min(F.struct(name.isNull().alias("unnamed"), name.alias("name"), "row")).alias("first")
+    firsts = stored(marked.groupBy("print").agg(first), "distinct-fingerprints")
+    roots = components(near_links(firsts, max_bits))
+    leaders = (firsts.join(roots, F.col("print") == F.col("node"), "left")
+               .groupBy(F.coalesce("root", "print").alias("group")).agg(F.min("first").alias("first")).select("first.row"))
+    dropped = stored(marked.select("row").join(leaders, "row", "left_anti"), "dropped-rows")
+    return marked.join(dropped, "row", "left_anti").select("document.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

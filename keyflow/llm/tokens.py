@@ -5,7 +5,7 @@ other than white space.  Texts are cut there, each distinct piece is encoded
 once, and a text's ids are its pieces' ids joined.  A piece of Latin letters and
 perhaps punctuation behind them is one or two of the tokenizer's own words, which
 its model encodes directly; so are two of these with a line break between them.
-A Python worker keeps its encoder, and the pieces it knows, from task to task.
+A Python worker keeps the tokenizer from task to task, but not the pieces.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 
-#: Distinct pieces remembered by a worker, a few hundred bytes each; beyond, it starts anew.
-REMEMBERED = 1 << 19
+#: Distinct pieces remembered by a task, a few hundred bytes each; beyond, it starts anew.
+REMEMBERED = 1 << 18
 #: Latin letters, then ASCII punctuation but for the apostrophe, which may join letters.
 WORD = "([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\\[-`{-~]*)"
 PLAIN = re.compile(f"{WORD}(?:\n{WORD})?")
@@ -39,6 +39,16 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 
 
 @lru_cache(maxsize=1)
+def loaded(definition: str) -> object:
+    """The tokenizer of a definition, with names of special tokens read as plain text."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 def text_encoder(definition: str) -> Callable[[Sequence[str | None]], list[bytes]]:
     """An encoder of texts to ids, each as little-endian unsigned 32-bit integers.
 
@@ -46,11 +56,7 @@ def text_encoder(definition: str) -> Callable[[Sequence[str | None]], list[bytes
     token is added, and the names of special tokens in a text are plain text.
     A null text has no ids.
     """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+    tokenizer = loaded(definition)
     later: dict[str, bytes] = {}
     first: dict[str, bytes] = {}
     irregular = re.compile(r" (?=\s|\Z)").search
