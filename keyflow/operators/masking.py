@@ -12,7 +12,7 @@ KEPT_GROUP = 4
 
 def card_groups(card: Column) -> Column:
     """Dash-separated groups of a card number, trailing dashes ignored."""
-    return F.split(F.regexp_replace(card, r"-+$", ""), "-")
+    return F.split(F.regexp_replace(card, r"-+\z", ""), "-")
 
 
 def mask_card(card: Column, prefix: str = MASK_PREFIX, kept_group: int = KEPT_GROUP) -> Column:

@@ -104,29 +104,50 @@ def bounded(total) -> Column:
     return F.least(F.greatest(total, F.lit(-LONG_MAX - 1).cast("decimal(28,0)")), F.lit(LONG_MAX).cast("decimal(28,0)")).cast("long")
 
 
-def running_rewards(purchases: DataFrame, chunk_seconds: int = SCAN_CHUNK_SECONDS) -> DataFrame:
+def reward_totals(purchases: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """``customer_id, points`` of all purchases and of the totals ``before``, in a type that cannot overflow."""
+    points = reward_points(purchases).select("customer_id", wide("purchase_points").alias("points"))
+    points = points if before is None else points.unionByName(before)
+    return points.groupBy("customer_id").agg(F.sum("points").cast("decimal(28,0)").alias("points"))
+
+
+def running_rewards(purchases: DataFrame, chunk_seconds: int = SCAN_CHUNK_SECONDS,
+                    before: DataFrame | None = None) -> DataFrame:
     """Points per purchase and the customer's running total in arrival order.
 
     The running total is a chunked prefix sum, so the shared walk-in account
-    is spread over one task per time slice instead of one task overall.
+    is spread over one task per time slice instead of one task overall.  Totals
+    ``before`` these purchases (see :func:`reward_totals`) enter the sum as one
+    more row in front of a customer's first purchase.  With them ``purchases``
+    are a micro-batch that its caller keeps in memory and frees.
     """
     points = reward_points(purchases).select(
-        *ARRIVAL, "customer_id", "purchase_total", "purchase_points")
+        *ARRIVAL, "customer_id", "purchase_total", wide("purchase_points").alias("purchase_points"))
+    if before is not None:
+        first = F.timestamp_seconds(F.lit(-62_135_596_800)).alias("record_time")
+        earlier = before.join(points.select("customer_id").distinct(), "customer_id", "left_semi").select(
+            first, F.lit(-1).alias("partition"), F.lit(-1).cast("long").alias("offset"), "customer_id",
+            F.lit(None).cast("double").alias("purchase_total"), F.col("points").alias("purchase_points"))
+        points = points.unionByName(earlier)
     totals = running_aggregates(
         points, ["customer_id"], ARRIVAL, time_chunk("record_time", chunk_seconds),
-        {"total_points": ("sum", wide("purchase_points"))})
-    return totals.select("partition", "offset", "customer_id", "purchase_total",
+        {"total_points": ("sum", F.col("purchase_points"))}, keep_input=before is None)
+    if before is not None:
+        totals = totals.where("partition >= 0")
+    return totals.withColumn("purchase_points", F.col("purchase_points").cast("long")).select("partition", "offset", "customer_id", "purchase_total",
                          "purchase_points", bounded(F.col("total_points")).alias("total_points"))
 
 
-def customer_reward_balances(purchases: DataFrame) -> DataFrame:
+def customer_reward_balances(purchases: DataFrame, bound: bool = True) -> DataFrame:
     """Current balance per customer: total points, purchases and last record time.
 
     Plain partial aggregation: every task pre-sums its share of a hot
-    customer before the shuffle.
+    customer before the shuffle.  Totals that more points will be added to are
+    left unbounded with ``bound=False``.
     """
+    total = F.sum(wide("purchase_points"))
     return reward_points(purchases).groupBy("customer_id").agg(
-        bounded(F.sum(wide("purchase_points"))).alias("total_points"),
+        (bounded(total) if bound else total.cast("decimal(28,0)")).alias("total_points"),
         F.count(F.lit(1)).alias("purchase_count"),
         F.max("record_time").alias("last_record_time"))
 
@@ -255,17 +276,21 @@ def late_purchases(purchases: DataFrame, window_seconds: int = JOIN_WINDOW_SECON
 # Topic records -------------------------------------------------------------
 
 def purchase_topic_records(purchases: DataFrame) -> DataFrame:
-    """Records for the material-purchases, coffee and electronics topics."""
-    purchases = shared(purchases)
-    material = material_purchases(purchases).select(
-        F.lit("material-purchases").alias("topic"), F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"), F.col("time_key_bytes").alias("key"),
-        purchase_json().alias("value"))
-    branch = department_branches(purchases).select(
-        F.col("branch").alias("topic"), F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"), text_key_bytes(F.col("customer_id")).alias("key"),
-        purchase_json().alias("value"))
-    return material.unionByName(branch)
+    """Records for the material-purchases, coffee and electronics topics.
+
+    A purchase goes to none, one or two of them; all are found in one pass.
+    """
+    def record(topic: Column, key: Column) -> Column:
+        return F.struct(topic.alias("topic"), key.alias("key"))
+
+    branch = branch_of(F.col("department"), BRANCHES)
+    topics = F.array_compact(F.array(
+        F.when(F.col("price") > F.lit(MATERIAL_PRICE_FLOOR), record(
+            F.lit("material-purchases"), long_key_bytes(epoch_millis(F.col("purchase_time"))))),
+        F.when(branch.isNotNull(), record(branch, text_key_bytes(F.col("customer_id"))))))
+    return purchases.withColumn("_record", F.explode_outer(topics)).where(F.col("_record").isNotNull()).select(
+        F.col("_record.topic").alias("topic"), F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"), F.col("_record.key").alias("key"), purchase_json().alias("value"))
 
 
 def pattern_records(patterns: DataFrame) -> DataFrame:
@@ -287,17 +312,23 @@ def reward_records(rewards: DataFrame) -> DataFrame:
                     ("totalPoints", "total_points")]).alias("value"))
 
 
-def correlated_purchase_records(pairs: DataFrame) -> DataFrame:
-    """Records for the correlated-purchases topic, keyed by customer."""
-    return pairs.select(
-        F.lit("correlated-purchases").alias("topic"), "left_partition", "left_offset",
-        "right_partition", "right_offset", text_key_bytes(F.col("customer_id")).alias("key"),
+def correlated_purchase_record() -> Column:
+    """Key and value published for a pair, as one struct."""
+    return F.struct(
+        text_key_bytes(F.col("customer_id")).alias("key"),
         json_value([("customerId", "customer_id"), ("itemsPurchased", "items_purchased"),
                     ("totalAmount", "total_amount"),
                     ("firstPurchaseTime", "first_purchase_time"),
                     ("secondPurchaseTime", "second_purchase_time")]).alias("value"))
 
 
+def correlated_purchase_records(pairs: DataFrame) -> DataFrame:
+    """Records for the correlated-purchases topic, keyed by customer."""
+    return pairs.withColumn("_record", correlated_purchase_record()).select(
+        F.lit("correlated-purchases").alias("topic"), "left_partition", "left_offset",
+        "right_partition", "right_offset", "_record.key", "_record.value")
+
+
 def retail_records(purchases: DataFrame) -> DataFrame:
     """Everything the retail job publishes, as (topic, source position, paired position, key, value).
 

@@ -157,7 +157,9 @@ def decode_payload(feed: DataFrame, spec: list[tuple[str, str, str]],
             elif kind == "instant":
                 rules.append((~missing & F.col(f"_t_{col}").isNull(),
                               f"{wire} not in the date layout"))
-    reason = first_failure(rules)
+    # As the output of a generator the reason is found once per record.  A filter
+    # on a plain column would be moved down to the scan with all that leads to it.
+    judged = derived.select("*", F.explode_outer(F.array(first_failure(rules))).alias("reason"))
     for wire, col, kind in spec:
         if kind in ("text", "required"):
             outputs[col] = F.col(f"_s_{col}")
@@ -175,8 +177,7 @@ def decode_payload(feed: DataFrame, spec: list[tuple[str, str, str]],
                 F.when(~not_finite_number(value, F.col(f"_k_{col}")), value))
         else:
             outputs[col] = F.col(f"_t_{col}")
-    typed = derived.select(*[outputs[c].alias(c) if c in outputs else F.col(c) for c in keep],
-                           reason.alias("reason"))
+    typed = judged.select(*[outputs[c].alias(c) if c in outputs else F.col(c) for c in keep], "reason")
     return _finish(typed, lateness, event_time)
 
 
@@ -198,10 +199,10 @@ def _finish(df: DataFrame, lateness: str | None = None,
     """Drop replayed copies after decoding, so the shuffle carries typed columns only.
 
     On a stream with an allowed ``lateness`` the ``event_time`` column gets
-    its watermark here; later event-time operators share it.  A stream
-    whose event time is a payload field passes ``event_time=None`` and
-    removes copies itself once invalid rows are gone
-    (:func:`keyflow.sources.topics.distinct_records`).
+    its watermark here; later event-time operators share it.  A stream that
+    passes ``event_time=None`` removes copies itself: by a payload time once
+    invalid rows are gone (:func:`keyflow.sources.topics.distinct_records`), or
+    per micro-batch (:func:`keyflow.streaming.positions.once_per_position`).
     """
     if df.isStreaming and event_time is None:
         return df
@@ -215,24 +216,27 @@ def decode_purchases(feed: DataFrame, lateness: str | None = None,
     return decode_payload(feed, PURCHASE_SPEC, PURCHASE_COLUMNS, lateness, event_time)
 
 
-def decode_trades(feed: DataFrame, lateness: str | None = None) -> DataFrame:
+def decode_trades(feed: DataFrame, lateness: str | None = None,
+                  event_time: str | None = "record_time") -> DataFrame:
     """Typed trades plus ``reason`` (null when valid)."""
-    return decode_payload(feed, TRADE_SPEC, TRADE_COLUMNS, lateness)
+    return decode_payload(feed, TRADE_SPEC, TRADE_COLUMNS, lateness, event_time)
 
 
-def decode_quotes(feed: DataFrame, lateness: str | None = None) -> DataFrame:
+def decode_quotes(feed: DataFrame, lateness: str | None = None,
+                  event_time: str | None = "record_time") -> DataFrame:
     """Typed quotes plus ``reason`` (null when valid)."""
-    return decode_payload(feed, QUOTE_SPEC, QUOTE_COLUMNS, lateness)
+    return decode_payload(feed, QUOTE_SPEC, QUOTE_COLUMNS, lateness, event_time)
 
 
-def decode_text(feed: DataFrame, lateness: str | None = None) -> DataFrame:
+def decode_text(feed: DataFrame, lateness: str | None = None,
+                event_time: str | None = "record_time") -> DataFrame:
     """Plain text lines plus ``reason``; only a null value is rejected."""
     env = _envelope(feed)
     typed = env.select(
         "partition", "offset", "record_time",
         F.col("source_key").alias("key"), F.col("_text").alias("value"),
         first_failure([(F.col("_text").isNull(), "null value")]).alias("reason"))
-    return _finish(typed, lateness)
+    return _finish(typed, lateness, event_time)
 
 
 def valid(decoded: DataFrame, on_error: str = "quarantine") -> DataFrame:

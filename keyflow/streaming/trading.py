@@ -3,6 +3,10 @@
 Event time is the envelope record time.  Each job reads a folder of
 topic-log files (or any stream in the envelope layout), keeps its state in
 the checkpoint, and resumes from it after a stop.
+
+A window is emitted once the watermark has passed it.  Windows that are still
+open when a job stops are read from its state and never written to its output,
+so they are neither missing from a result nor emitted twice after a restart.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 from keyflow.plans import trading
 from keyflow.sources import decode
 from keyflow.sources.topics import read_topic_stream
-from keyflow.streaming.runner import start_batches, start_to_files
+from keyflow.streaming.runner import read_files, start_distinct, start_to_files, state_rows
 
 # A watermark drops rows that are late by exactly its delay; these may still count.
 WINDOW_LATENESS = "60001 milliseconds"
@@ -46,24 +50,40 @@ def session_counts(trades: DataFrame, gap: str = "20 seconds") -> DataFrame:
 
 
 def start_tumbling_counts(spark, source, output, checkpoint, lateness=WINDOW_LATENESS,
-                          max_files_per_trigger=None, available_now=True):
-    trades = trade_stream(spark, source, lateness, max_files_per_trigger)
+                          max_files_per_trigger=None, available_now=True, on_error="quarantine"):
+    trades = trade_stream(spark, source, lateness, max_files_per_trigger, on_error)
     return start_to_files(window_counts(trades, "60 seconds"), output, checkpoint, available_now)
 
 
 def start_hopping_counts(spark, source, output, checkpoint, lateness=WINDOW_LATENESS,
-                         max_files_per_trigger=None, available_now=True):
-    trades = trade_stream(spark, source, lateness, max_files_per_trigger)
+                         max_files_per_trigger=None, available_now=True, on_error="quarantine"):
+    trades = trade_stream(spark, source, lateness, max_files_per_trigger, on_error)
     return start_to_files(window_counts(trades, "60 seconds", "10 seconds"), output, checkpoint,
                           available_now)
 
 
 def start_session_counts(spark, source, output, checkpoint, lateness=SESSION_LATENESS,
-                         max_files_per_trigger=None, available_now=True):
-    trades = trade_stream(spark, source, lateness, max_files_per_trigger)
+                         max_files_per_trigger=None, available_now=True, on_error="quarantine"):
+    trades = trade_stream(spark, source, lateness, max_files_per_trigger, on_error)
     return start_to_files(session_counts(trades), output, checkpoint, available_now)
 
 
+def all_windows(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
+    """Emitted windows of a stopped tumbling or hopping count, and those still open."""
+    held = state_rows(spark, checkpoint, "stateStoreSave").select(
+        "key.customer_id", "key.symbol", F.col("key.window.start").alias("window_start"),
+        F.col("key.window.end").alias("window_end"), F.col("value.count").alias("trade_count"))
+    return read_files(spark, output).unionByName(held)
+
+
+def all_sessions(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
+    """Emitted sessions of a stopped session count, and those still open."""
+    held = state_rows(spark, checkpoint, "sessionWindowStateStoreSave").select(
+        "value.customer_id", "value.symbol", F.col("value.min").alias("session_start"),
+        F.col("value.max").alias("session_end"), F.col("value.count").alias("trade_count"))
+    return read_files(spark, output).unionByName(held)
+
+
 # Top five symbols per industry -------------------------------------------
 
 STATE_COLUMNS = ["symbol", "industry", "shares", "last_partition", "last_offset"]
@@ -110,17 +130,19 @@ def industry_texts(totals: DataFrame, industries: DataFrame, n: int = trading.TO
     return industries.join(lists, "industry", "left").select("industry", text.alias("text"))
 
 
-def top_symbols_batch_handler(state_dir: str, output: str):
+def top_symbols_batch_handler(state_dir: str, output: str, on_error: str = "quarantine"):
     """foreachBatch handler keeping symbol totals as a versioned table.
 
     Version ``v=N`` is written from ``v=N-1`` and batch N only, so a replayed
     batch rewrites the same version and the same output folder.  The state is
     one row per symbol, so each batch re-ranks only a small table.  Updates
     are emitted for every industry a symbol of the batch left or entered.
+    Rejected records go to ``output/quarantine``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        trades = batch.where(F.col("symbol").isNotNull())
+        decode.quarantine(batch).write.mode("overwrite").parquet(f"{output}/quarantine/batch={batch_id}")
+        trades = decode.valid(batch, on_error).where(F.col("symbol").isNotNull())
         previous = _symbol_state(spark, state_dir, batch_id)
         totals = merge_symbol_totals(previous, trades)
         totals.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
@@ -132,7 +154,7 @@ def top_symbols_batch_handler(state_dir: str, output: str):
                                           .select("industry"))
         texts = industry_texts(totals, touched.distinct())
         (texts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{output}/batch={batch_id}"))
+         .parquet(f"{output}/topn-list/batch={batch_id}"))
     return handle
 
 
@@ -143,25 +165,36 @@ def start_top_symbols(spark, source, output, checkpoint, max_files_per_trigger=N
     Late trades count fully: there is no window.  State and emitted updates
     live below ``checkpoint`` and ``output``.
     """
-    trades = trade_stream(spark, source, None, max_files_per_trigger, on_error)
-    handler = top_symbols_batch_handler(f"{checkpoint}/symbol_totals", output)
-    return start_batches(trades, handler, f"{checkpoint}/query", available_now)
+    trades = decode.decode_trades(read_topic_stream(spark, source, max_files_per_trigger), event_time=None)
+    handler = top_symbols_batch_handler(f"{checkpoint}/symbol_totals", output, on_error)
+    return start_distinct(trades, handler, checkpoint, available_now)
 
 
-def start_trading_job(spark, source, output, checkpoint, max_files_per_trigger=None, available_now=True):
+def start_trading_job(spark, source, output, checkpoint, max_files_per_trigger=None, available_now=True,
+                      on_error="quarantine"):
     """The whole trading job: the top-five lists and all three windowed counts.
 
     Each output is a query with its own folder below ``output`` and ``checkpoint``.
     """
-    starts = {"topn-list": start_top_symbols, "session": start_session_counts,
+    starts = {"top-symbols": start_top_symbols, "session": start_session_counts,
               "tumbling": start_tumbling_counts, "hopping": start_hopping_counts}
-    return [start(spark, source, f"{output}/{name}", f"{checkpoint}/{name}",
-                  max_files_per_trigger=max_files_per_trigger, available_now=available_now)
-            for name, start in starts.items()]
+    return [start(spark, source, f"{output}/{name}", f"{checkpoint}/{name}", available_now=available_now,
+                  max_files_per_trigger=max_files_per_trigger, on_error=on_error) for name, start in starts.items()]
 
 
 def latest_top_symbols(spark: SparkSession, output: str) -> DataFrame:
     """The last text the job emitted per industry: the topn-list topic compacted."""
-    updates = spark.read.parquet(output)
+    updates = spark.read.parquet(f"{output}/topn-list")
     last = updates.groupBy("industry").agg(F.max_by("text", "batch_id").alias("text"))
     return last.select("industry", "text")
+
+
+def trading_results(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
+    """All results of a stopped trading job in one table, told apart by ``output``."""
+    place = lambda name: (spark, f"{output}/{name}", f"{checkpoint}/{name}")
+    sessions = all_sessions(*place("session")).withColumnsRenamed({"session_start": "window_start", "session_end": "window_end"})
+    counts = {"session": sessions, "tumbling": all_windows(*place("tumbling")), "hopping": all_windows(*place("hopping"))}
+    result = latest_top_symbols(spark, f"{output}/top-symbols").withColumn("output", F.lit("topn-list"))
+    for name, rows in counts.items():
+        result = result.unionByName(rows.withColumn("output", F.lit(name)), allowMissingColumns=True)
+    return result.select("output", "industry", "text", "customer_id", "symbol", "window_start", "window_end", "trade_count")

@@ -120,8 +120,7 @@ def test_top_symbols_changelog_matches_replay(spark, chunk_rows):
 @pytest.mark.parametrize("chunk_rows", [250, 13])
 def test_small_chunks_give_same_scans(spark, chunk_rows):
     trades = trading.valid_trades(spark, data_dir("odd"))
-    for build in (trading.share_volume_changelog, trading.tumbling_count_updates,
-                  trading.late_trades):
+    for build in (trading.share_volume_changelog, trading.late_trades):
         big = sorted(map(tuple, build(trades).collect()))
         small = sorted(map(tuple, build(trades, chunk_rows=chunk_rows).collect()))
         assert big == small

@@ -1,14 +1,16 @@
 """Idempotent sinks and small streaming runs over made-up topic files."""
 
+import json
 import os
 
 from pyspark.sql import functions as F
 
-from helpers import envelope
+from helpers import T0, envelope
 from keyflow.sinks.tables import append_new_positions, latest_snapshot, upsert_snapshot
 from keyflow.streaming import ticker as sticker
 from keyflow.streaming import trading as strading
 from keyflow.streaming import uppercase as supper
+from keyflow.streaming.positions import BLOCK, unseen, with_positions
 
 
 def test_append_by_position_is_idempotent(spark, tmp_path):
@@ -73,6 +75,33 @@ def test_streaming_tumbling_drops_only_late_rows(spark, tmp_path):
     assert sum(r.trade_count for r in got) == 3
 
 
+def test_open_windows_are_read_and_not_emitted_twice(spark, tmp_path):
+    # Made-up trades at 0, 5 and 100 s, then one at 110 s after a restart; the copy of a position counts once.
+    source, out, chk = (str(tmp_path / d) for d in ("src", "out", "chk"))
+    trade = '{"customerId":"C","symbol":"S","industry":"I","shares":1,"price":1.0}'
+    results = []
+    for batch in ([(0, trade, None, 0), (1, trade, None, 5), (2, trade, None, 100)], [(2, trade, None, 100), (3, trade, None, 110), (4, "{bad", None, 111)]):
+        feed_files(spark, source, [batch], "transactions")
+        for query in strading.start_trading_job(spark, source, out, chk):
+            query.awaitTermination()
+        rows = strading.trading_results(spark, out, chk).collect()
+        start = lambda r: int((r.window_start - T0).total_seconds())
+        results.append({kind: sorted((start(r), r.trade_count) for r in rows if r.output == kind) for kind in ("session", "tumbling")})
+        assert len([r for r in rows if r.output == "hopping"]) == len({r.window_start for r in rows if r.output == "hopping"})
+    assert results == [{"session": [(0, 2), (100, 1)], "tumbling": [(0, 2), (60, 1)]},
+                       {"session": [(0, 2), (100, 2)], "tumbling": [(0, 2), (60, 2)]}]
+    assert [r.text for r in rows if r.output == "topn-list"] == ["[ShareVolume(symbol=S, industry=I, shares=4)]"]
+
+
+def test_positions_are_kept_as_ranges(spark):
+    rows = lambda *offsets: spark.createDataFrame([(0, x) for x in offsets], "partition int, offset bigint")
+    ranges = with_positions(None, rows(1, 2, 3, 7, BLOCK - 1, BLOCK))
+    assert sorted((r.first, r.last) for r in ranges.collect()) == [(1, 3), (7, 7), (BLOCK - 1, BLOCK - 1), (BLOCK, BLOCK)]
+    assert sorted(r.offset for r in unseen(rows(0, 2, 3, 4, 4, 7, 8, BLOCK), ranges).collect()) == [0, 4, 8]
+    grown = with_positions(ranges, rows(4, 5, 6, 0))
+    assert (0, 7) in {(r.first, r.last) for r in grown.collect()}
+
+
 def purchase_json(offset, customer, department, employee, minutes, price=6.0):
     # Made-up purchase with an invented card number.
     stamp = f"2024-01-01T12:{minutes:02d}:00.000Z"
@@ -105,22 +134,28 @@ def test_batch_retail_job_writes_every_output(spark, tmp_path):
 
 def test_streaming_retail_job_across_restart(spark, tmp_path):
     from keyflow.streaming import retail as sretail
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
     source, out, chk = (str(tmp_path / d) for d in ("src", "out", "chk"))
     feed_files(spark, source, [PURCHASES[:2]], "transactions")
     for query in sretail.start_retail_job(spark, source, out, chk):
         query.awaitTermination()
-    feed_files(spark, source, [PURCHASES[2:]], "transactions")
+    feed_files(spark, source, [PURCHASES[1:]], "transactions")
     for query in sretail.start_retail_job(spark, source, out, chk):
         query.awaitTermination()
-    rewards = spark.read.parquet(os.path.join(out, "rewards")).orderBy("offset").collect()
-    assert [(r.customer_id, r.total_points) for r in rewards] == [("C1", 6), ("C1", 12), ("C2", 2)]
-    assert spark.read.parquet(os.path.join(out, "correlated-purchases")).count() == 1
-    audit = spark.read.parquet(os.path.join(out, "outputs", "audit")).collect()
-    assert sorted(r.offset for r in audit) == [0, 2]
+    records = sretail.published_records(spark, out).collect()
+    totals = [json.loads(r.value)["totalPoints"] for r in sorted(
+        (r for r in records if r.topic == "rewards"), key=lambda r: r.source_offset)]
+    assert totals == [6, 12, 2]
+    assert {r.topic for r in records} == {"material-purchases", "patterns", "rewards", "coffee", "electronics", "correlated-purchases"}
+    pairs = [r for r in records if r.topic == "correlated-purchases"]
+    assert [(r.source_offset, r.paired_offset, bytes(r.key)) for r in pairs] == [(0, 1, b"C1")]
+    assert len(records) == len({(r.topic, r.source_offset, r.paired_offset) for r in records})
+    audit, rejected = (spark.read.parquet(os.path.join(out, "purchases", x)).collect() for x in ("audit", "quarantine"))
+    assert (sorted(r.offset for r in audit), [r.offset for r in rejected]) == ([0, 2], [3])
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
 def test_streaming_balances_upsert_across_restart(spark, tmp_path):
-    from keyflow.sinks.tables import latest_snapshot
     from keyflow.streaming import retail as sretail
     source, out, chk = (str(tmp_path / d) for d in ("src", "out", "chk"))
     feed_files(spark, source, [PURCHASES[:2]], "transactions")
@@ -128,5 +163,5 @@ def test_streaming_balances_upsert_across_restart(spark, tmp_path):
     feed_files(spark, source, [PURCHASES[2:]], "transactions")
     sretail.start_reward_balances(spark, source, out, chk).awaitTermination()
     rows = sorted((r.customer_id, r.total_points, r.purchase_count)
-                  for r in latest_snapshot(spark, out).collect())
+                  for r in sretail.reward_balances(spark, out).collect())
     assert rows == [("C1", 12, 2), ("C2", 2, 1)]
