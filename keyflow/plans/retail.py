@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from keyflow.functions.keys import epoch_millis, long_key_bytes, text_key_bytes
+from keyflow.functions.text import java_date_text, java_double_text, labelled_line
 from keyflow.operators.interval_join import interval_join
 from keyflow.operators.routing import branch_of
 from keyflow.operators.scan import running_aggregates, time_chunk
 from keyflow.plans.tables import PURCHASES, topic
 from keyflow.session import use_utc
-from keyflow.sinks.records import json_value, purchase_json
+from keyflow.sinks.records import PURCHASE_JSON_FIELDS, json_value, purchase_json
 from keyflow.sources import decode
 
 ARRIVAL = ["record_time", "partition", "offset"]
@@ -348,6 +349,48 @@ def retail_records(purchases: DataFrame) -> DataFrame:
             .select("topic", "source_partition", "source_offset", "paired_partition", "paired_offset", "key", "value"))
 
 
+def object_text(name: str, fields: list[tuple[str, str]]) -> Column:
+    """``NAME(field=value, ...)`` as the JVM prints an object; nulls read ``null``."""
+    return F.concat(F.lit(f"{name}("), F.concat_ws(", ", *[
+        F.concat(F.lit(f"{wire}="), F.coalesce(value, F.lit("null"))) for wire, value in fields]), F.lit(")"))
+
+
+def retail_print_lines(purchases: DataFrame) -> DataFrame:
+    """The six printed feeds: ``[TOPIC]: KEY, VALUE`` for every record the job publishes.
+
+    Positions are those of :func:`retail_records`.
+    """
+    purchases = shared(purchases)
+    text = lambda column: F.col(column).cast("string")
+    date = lambda column: java_date_text(F.col(column))
+    purchase = object_text("Purchase", [
+        (wire, date(c) if c == "purchase_time" else java_double_text(F.col(c)) if c == "price" else text(c))
+        for wire, c in PURCHASE_JSON_FIELDS])
+
+    def lines(rows: DataFrame, topic: Column, key: Column, value: Column, side: str = "") -> DataFrame:
+        paired = [F.col(c) if side else F.lit(None).cast(kind) for c, kind in (("right_partition", "int"), ("right_offset", "long"))]
+        return rows.select(topic.alias("topic"), F.col(f"{side}partition").alias("source_partition"),
+                           F.col(f"{side}offset").alias("source_offset"), paired[0].alias("paired_partition"),
+                           paired[1].alias("paired_offset"), labelled_line(topic, key, value).alias("line"))
+
+    material = purchases.where(F.col("price") > F.lit(MATERIAL_PRICE_FLOOR))
+    items = F.concat(F.lit("["), F.array_join("items_purchased", ", ", "null"), F.lit("]"))
+    return (lines(material, F.lit("material-purchases"), epoch_millis(F.col("purchase_time")).cast("string"), purchase)
+            .unionByName(lines(branch_rows(purchases), F.col("branch"), F.col("customer_id"), purchase))
+            .unionByName(lines(purchase_patterns(purchases), F.lit("patterns"), F.col("source_key"), object_text("PurchasePattern", [
+                ("zipCode", text("zip_code")), ("item", text("item")), ("date", date("date")),
+                ("amount", java_double_text(F.col("amount")))])))
+            .unionByName(lines(running_rewards(purchases), F.lit("rewards"), F.col("customer_id"), object_text("Rewards", [
+                ("customerId", text("customer_id")), ("purchaseTotal", java_double_text(F.col("purchase_total"))),
+                ("purchasePoints", text("purchase_points")), ("totalPoints", text("total_points"))])))
+            .unionByName(lines(correlated_purchases(department_branches(purchases)), F.lit("correlated-purchases"),
+                               F.col("customer_id"), object_text("CorrelatedPurchase", [
+                                   ("customerId", text("customer_id")), ("itemsPurchased", items),
+                                   ("totalAmount", java_double_text(F.col("total_amount"))),
+                                   ("firstPurchaseTime", date("first_purchase_time")),
+                                   ("secondPurchaseTime", date("second_purchase_time"))]), "left_")))
+
+
 def reward_corrections(purchases: DataFrame, feed: DataFrame) -> DataFrame:
     """Points that customers got more than once for a purchase record that was sent again.
 
@@ -428,6 +471,10 @@ def reward_corrections_from_topic(spark: SparkSession, tables: str) -> DataFrame
     return reward_corrections(valid_purchases(spark, tables), topic(spark, tables, PURCHASES))
 
 
+def retail_print_lines_from_topic(spark: SparkSession, tables: str) -> DataFrame:
+    return retail_print_lines(valid_purchases(spark, tables))
+
+
 def retail_job(spark: SparkSession, tables: str) -> DataFrame:
     """Every record the retail job publishes to its six topics."""
     return retail_records(valid_purchases(spark, tables))

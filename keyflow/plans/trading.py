@@ -276,6 +276,22 @@ def windowed_count_lines(trades: DataFrame) -> DataFrame:
             .unionByName(lines(hopping_count_updates(trades), "hopping")))
 
 
+def session_count_lines(trades: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The session count updates as labelled print lines, a removed session with the count ``null``.
+
+    A session that starts and ends at the trade's own time keeps its key, so its
+    new count replaces the old one without a removal.
+    """
+    times = trades.select(*ARRIVAL, "record_time")
+    updates = session_count_updates(trades, gap_seconds).join(times, ARRIVAL)
+    removed, at = F.col("op") < 0, F.col("record_time")
+    line = F.format_string("[%s]: %s, %s", F.lit("transaction-counts (session window)"), windowed_key_text(
+        F.col("customer_id"), F.col("symbol"), F.col("session_start"), F.col("session_end")),
+        F.when(~removed, F.col("trade_count").cast("string")))
+    return updates.where(~(removed & (F.col("session_start") == at) & (F.col("session_end") == at))).select(
+        *ARRIVAL, removed.alias("removed"), "session_start", "session_end", line.alias("line"))
+
+
 def late_trades(trades: DataFrame, window_lateness: int = WINDOW_LATENESS_SECONDS,
                 session_lateness: int = SESSION_LATENESS_SECONDS,
                 chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -368,6 +384,10 @@ def windowed_count_lines_from_topic(spark: SparkSession, tables: str) -> DataFra
     return windowed_count_lines(valid_trades(spark, tables))
 
 
+def session_count_lines_from_topic(spark: SparkSession, tables: str) -> DataFrame:
+    return session_count_lines(valid_trades(spark, tables))
+
+
 def late_trades_from_topic(spark: SparkSession, tables: str) -> DataFrame:
     return late_trades(valid_trades(spark, tables))
 
