@@ -68,6 +68,11 @@ QUOTE_COLUMNS = ["partition", "offset", "record_time", "symbol", "quote_time", "
 TEXT_COLUMNS = ["partition", "offset", "record_time", "key", "value"]
 QUARANTINE_COLUMNS = ["partition", "offset", "record_time", "reason"]
 
+# Tells equal cards apart from others without holding their numbers.  Card
+# numbers are few enough to be guessed from it, so no output may carry it.
+CARD_DIGEST = "card_digest"
+CARD_COLUMNS = ["partition", "offset", "record_time", "customer_id", "quantity", "price", CARD_DIGEST]
+
 # Validation order within a payload: the first failing rule names the reason.
 _RULE_ORDER = ["required_instant", "required", "card", "integer", "number", "instant"]
 
@@ -166,6 +171,7 @@ def decode_payload(feed: DataFrame, spec: list[tuple[str, str, str]],
         elif kind == "card":
             outputs[col] = F.when(F.size(F.col(f"_g_{col}")) >= 4, F.concat(
                 F.lit(MASK_PREFIX), F.try_element_at(F.col(f"_g_{col}"), F.lit(4))))
+            outputs[CARD_DIGEST] = F.sha2(F.array_join(f"_g_{col}", "-"), 256)
         elif kind == "integer":
             value = F.col(f"_n_{col}")
             outputs[col] = F.when(F.col(f"_m_{col}"), F.lit(0)).otherwise(
@@ -216,6 +222,11 @@ def decode_purchases(feed: DataFrame, lateness: str | None = None,
     return decode_payload(feed, PURCHASE_SPEC, PURCHASE_COLUMNS, lateness, event_time)
 
 
+def decode_card_use(feed: DataFrame) -> DataFrame:
+    """What each purchase was worth, who made it and a digest of the card, plus ``reason``."""
+    return decode_payload(feed, PURCHASE_SPEC, CARD_COLUMNS)
+
+
 def decode_trades(feed: DataFrame, lateness: str | None = None,
                   event_time: str | None = "record_time") -> DataFrame:
     """Typed trades plus ``reason`` (null when valid)."""

@@ -170,16 +170,37 @@ def start_top_symbols(spark, source, output, checkpoint, max_files_per_trigger=N
     return start_distinct(trades, handler, checkpoint, available_now)
 
 
+def start_arrivals(spark, source, output, checkpoint, max_files_per_trigger=None, available_now=True, on_error="quarantine"):
+    """Count the valid trades of every symbol as they arrive, however late they are.
+
+    Each micro-batch has its own folder, which a repeated batch writes again.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = decode.valid(batch, on_error).groupBy("symbol").agg(F.count(F.lit(1)).alias("trades"))
+        counts.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+    trades = decode.decode_trades(read_topic_stream(spark, source, max_files_per_trigger), event_time=None)
+    return start_distinct(trades, handle, checkpoint, available_now)
+
+
+def start_windowed_counts(spark, source, output, checkpoint, max_files_per_trigger=None, available_now=True,
+                          on_error="quarantine"):
+    """Session, tumbling and hopping counts, and the arrivals that tell what they dropped (:func:`dropped_trades`)."""
+    starts = {"session": start_session_counts, "tumbling": start_tumbling_counts, "hopping": start_hopping_counts,
+              "arrivals": start_arrivals}
+    return [start(spark, source, f"{output}/{name}", f"{checkpoint}/{name}", available_now=available_now,
+                  max_files_per_trigger=max_files_per_trigger, on_error=on_error) for name, start in starts.items()]
+
+
 def start_trading_job(spark, source, output, checkpoint, max_files_per_trigger=None, available_now=True,
                       on_error="quarantine"):
     """The whole trading job: the top-five lists and all three windowed counts.
 
     Each output is a query with its own folder below ``output`` and ``checkpoint``.
     """
-    starts = {"top-symbols": start_top_symbols, "session": start_session_counts,
-              "tumbling": start_tumbling_counts, "hopping": start_hopping_counts}
-    return [start(spark, source, f"{output}/{name}", f"{checkpoint}/{name}", available_now=available_now,
-                  max_files_per_trigger=max_files_per_trigger, on_error=on_error) for name, start in starts.items()]
+    top = start_top_symbols(spark, source, f"{output}/top-symbols", f"{checkpoint}/top-symbols", max_files_per_trigger,
+                            available_now, on_error)
+    return [top, *start_windowed_counts(spark, source, output, checkpoint, max_files_per_trigger, available_now, on_error)]
 
 
 def latest_top_symbols(spark: SparkSession, output: str) -> DataFrame:
@@ -189,12 +210,33 @@ def latest_top_symbols(spark: SparkSession, output: str) -> DataFrame:
     return last.select("industry", "text")
 
 
-def trading_results(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
-    """All results of a stopped trading job in one table, told apart by ``output``."""
+def windowed_counts(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
+    """The session, tumbling and hopping counts of a stopped job, told apart by ``output``."""
     place = lambda name: (spark, f"{output}/{name}", f"{checkpoint}/{name}")
     sessions = all_sessions(*place("session")).withColumnsRenamed({"session_start": "window_start", "session_end": "window_end"})
     counts = {"session": sessions, "tumbling": all_windows(*place("tumbling")), "hopping": all_windows(*place("hopping"))}
-    result = latest_top_symbols(spark, f"{output}/top-symbols").withColumn("output", F.lit("topn-list"))
-    for name, rows in counts.items():
-        result = result.unionByName(rows.withColumn("output", F.lit(name)), allowMissingColumns=True)
-    return result.select("output", "industry", "text", "customer_id", "symbol", "window_start", "window_end", "trade_count")
+    named = [rows.withColumn("output", F.lit(name)) for name, rows in counts.items()]
+    return named[0].unionByName(named[1]).unionByName(named[2])
+
+
+def trading_results(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
+    """All results of a stopped trading job in one table, told apart by ``output``."""
+    lists = latest_top_symbols(spark, f"{output}/top-symbols").withColumn("output", F.lit("topn-list"))
+    return lists.unionByName(windowed_counts(spark, output, checkpoint), allowMissingColumns=True).select(
+        "output", "industry", "text", "customer_id", "symbol", "window_start", "window_end", "trade_count")
+
+
+def dropped_trades(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
+    """How many trades of each symbol the windowed counts of a stopped job hold, and how many came too late for them.
+
+    ``expected`` counts a trade once for every window it lies in.
+    """
+    windows = {"session": 1, "tumbling": 1, "hopping": trading.HOPPING_SECONDS // trading.HOPPING_SLIDE_SECONDS}
+    arrived = read_files(spark, f"{output}/arrivals").groupBy("symbol").agg(F.sum("trades").alias("trades"))
+    expected = arrived.select("symbol", F.lit(0).cast("long").alias("counted"), F.inline(F.array(*[
+        F.struct(F.lit(name).alias("output"), (F.col("trades") * n).alias("expected")) for name, n in windows.items()])))
+    counted = windowed_counts(spark, output, checkpoint).select(
+        "output", "symbol", F.col("trade_count").alias("counted"), F.lit(0).cast("long").alias("expected"))
+    return expected.unionByName(counted).groupBy("output", "symbol").agg(
+        F.sum("expected").alias("expected"), F.sum("counted").alias("counted")).withColumn(
+        "dropped", F.col("expected") - F.col("counted"))

@@ -67,7 +67,8 @@ def _plain(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return float(f"{value:.9g}")
+        # Sums in another order differ in their last digits, which must not decide a tie in the ninth.
+        return float(f"{float(f'{value:.13g}'):.9g}")
     if hasattr(value, "is_integer") and not isinstance(value, (int, bool)):
         return float(f"{float(value):.9g}")
     return value

@@ -93,7 +93,7 @@ def test_late_symbols_and_trades_late_by_exactly_the_limit_count(spark, tmp_path
                             [(3, trade("END"), None, 90 * HOURS)]])
     for query in strading.start_trading_job(spark, source, str(tmp_path / "out"), str(tmp_path / "chk"), max_files_per_trigger=1):
         query.awaitTermination()
-    texts = {r.industry: r.text for r in strading.latest_top_symbols(spark, str(tmp_path / "out" / "topn-list")).collect()}
+    texts = {r.industry: r.text for r in strading.latest_top_symbols(spark, str(tmp_path / "out" / "top-symbols")).collect()}
     assert "symbol=ZA, industry=energy, shares=3" in texts["energy"] and "symbol=ZB" in texts["energy"]
     start = dt.datetime(2024, 1, 1, 22, 0)
     tumbling = {r.window_start: r.trade_count for r in spark.read.parquet(str(tmp_path / "out" / "tumbling")).collect()}
