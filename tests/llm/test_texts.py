@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import random
 import re
 from collections import Counter
 
@@ -79,6 +80,39 @@ def test_licences_beside_other_notices_and_in_long_texts(make_documents):
     assert rows == {1: "gpl-3,mit", 2: "gpl-3", 3: ",".join(sorted(notices)), 4: ""}
 
 
+def test_file_headers_are_found_and_bare_mentions_are_not(make_documents):
+    header = """/* This program is free software%s you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation%s either version %s of the License, or
+ * (at your option) any later version. */ int main(void) { return 0; }"""
+    isc = ("Copyright 2020 N. N. Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+           "granted, provided that the above copyright notice and this permission notice appear in all copies.")
+    bsd = "# Use of this source code is governed by a BSD-style\n# license that can be found in the LICENSE file."
+    lesser = (header % (";", ";", "2.1")).replace("program", "library").replace("General", "Lesser General")
+    mentions = ["He read the Mozilla Public License aloud in class", "The GNU General Public License is a text", "gnu " * 5000,
+                "Version 3 of the License of the Free Software Foundation has many words"]
+    texts = [header % (":", ",", "3"), header % (";", ";", "2"), isc, bsd, lesser, *mentions, (header % (":", ",", "3")) * 500 + isc]
+    rows = licenses.found_licenses(make_documents(texts)).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == ["gpl-3", "gpl-2", "isc", "bsd", "lgpl", "", "", "", "", "gpl-3,isc"]
+
+
+def test_licence_phrases_equal_a_plain_search(make_documents, odd_texts):
+    draw = random.Random(3)
+    pieces = ["under", "the", "MIT", "license", "Apache", "version", "2", "cc", "by", "nc", "é", "ncé"]
+    texts = odd_texts + ["".join(draw.choice(pieces) + draw.choice([" ", "-", ". ", "", "\n"]) for _ in range(60)) for _ in range(400)]
+
+    def plain(text):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        found = [(at, label) for phrase, label in licenses.PHRASES.items() for at in range(len(words))
+                 if words[at:at + len(phrase.split())] == phrase.split()]
+        at = [place for place, _ in found]
+        return len(words), len(found), min(at, default=None), max(at, default=None), ",".join(sorted({label for _, label in found}))
+
+    rows = licenses.found_licenses(make_documents(texts)).orderBy("doc_id").collect()
+    assert [tuple(r)[1:6] for r in rows] == [plain(text) for text in texts]
+    assert sum(r.n_base for r in rows) > 10
+
+
 def test_targets_share_the_excess_of_bounded_sources(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 10), ("c", 500), (None, 90), ("a", 0)], "source string, size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
