@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.components import components, local_roots
+from keyflow.llm.components import local_roots
 from keyflow.llm.storage import stored, table
+from keyflow.operators.components import components
 
 SHINGLE = 3
 MAX_BITS = 2

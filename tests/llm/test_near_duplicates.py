@@ -7,7 +7,8 @@ import pytest
 import xxhash
 
 from keyflow.llm import simhash, vector_dedup
-from keyflow.llm.components import components, local_roots
+from keyflow.llm.components import local_roots
+from keyflow.operators.components import components
 
 
 def slow_fingerprint(text):
