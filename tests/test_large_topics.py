@@ -12,3 +12,9 @@ def optimized(rows):
 def test_a_price_filter_parses_no_record_again(spark):
     purchases = decode.valid(decode.decode_purchases(envelope(spark, [(0, "{}", None, 0)])))
     assert optimized(retail.material_purchases(purchases)).count("parse") == optimized(purchases).count("parse")
+
+
+def test_decoding_stays_within_methods_that_the_jvm_compiles(spark):
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    decode.decode_trades(envelope(spark, [(0, "{}", None, 0)]))
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
