@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -45,10 +45,10 @@ def ranked_membership_changelog(
     member belongs to at most one group at a time: its latest change is an
     addition to that group, or a bare removal when it left every group.
 
-    The stream is cut into chunks of positions.  Each (group, chunk) task
-    receives the group's members as of the chunk start (at most the number of
-    members) and the chunk's changes, and replays them in order.  No task
-    holds more than one chunk of one group.
+    The stream is cut into chunks of positions.  A chunk of a group starts from
+    the group's members as of the chunk start and replays the chunk's changes
+    in order.  Rows reach a task sorted and are read batch by batch, so its
+    memory is bounded by the members of one group and not by their changes.
     """
     # The changes feed four branches below; keep them rather than recompute.
     changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
@@ -82,27 +82,29 @@ def ranked_membership_changelog(
                              F.lit(1).alias("_kind"))
     work = snapshot.unionByName(replay)
 
-    def replay_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-        name = pdf[group].iloc[0]
-        entries: list[tuple] = []
-        current: dict = {}
-        start = pdf[pdf["_kind"] == 0]
-        for m, v, p, o in zip(start[member], start[value], start["partition"], start["offset"]):
-            current[m] = (-int(v), int(p), int(o), m)
-        entries = sorted(current.values())
-        steps = pdf[pdf["_kind"] == 1].sort_values(["partition", "offset", "op"])
-        rows = []
-        for m, v, p, o, op in zip(steps[member], steps[value], steps["partition"],
-                                  steps["offset"], steps["op"]):
-            old = current.pop(m, None)
-            if old is not None:
-                del entries[bisect_left(entries, old)]
-            if op > 0:
-                entry = (-int(v), int(p), int(o), m)
-                current[m] = entry
-                insort(entries, entry)
-            top = [(e[3], -e[0]) for e in entries[:n]]
-            rows.append((int(p), int(o), int(op), name, render(name, top)))
-        return pd.DataFrame(rows, columns=["partition", "offset", "op", group, "text"])
-
-    return work.groupBy(group, "chunk_no").applyInPandas(replay_chunk, output_schema)
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place, entries, current = None, [], {}
+        for pdf in batches:
+            rows = []
+            for name, chunk_no, kind, m, v, p, o, op in zip(*(pdf[c] for c in columns)):
+                if (name, chunk_no) != place:
+                    place, entries, current = (name, chunk_no), None, {}
+                if kind == 0:
+                    current[m] = (-int(v), int(p), int(o), m)
+                    continue
+                if entries is None:
+                    entries = sorted(current.values())
+                old = current.pop(m, None)
+                if old is not None:
+                    del entries[bisect_left(entries, old)]
+                if op > 0:
+                    entry = (-int(v), int(p), int(o), m)
+                    current[m] = entry
+                    insort(entries, entry)
+                top = [(e[3], -e[0]) for e in entries[:n]]
+                rows.append((int(p), int(o), int(op), name, render(name, top)))
+            yield pd.DataFrame(rows, columns=["partition", "offset", "op", group, "text"])
+
+    columns = [group, "chunk_no", "_kind", member, value, "partition", "offset", "op"]
+    ordered = work.repartition(group, "chunk_no").sortWithinPartitions(group, "chunk_no", "_kind", "partition", "offset", "op")
+    return ordered.select(*columns).mapInPandas(replay, output_schema)
