@@ -27,7 +27,9 @@ def ignoring_case(text: Column) -> Column:
     def folded(char: Column) -> Column:
         upper = F.when(F.length(F.upper(char)) == 1, F.upper(char)).otherwise(char)
         return F.substring(F.lower(upper), 1, 1)
-    return F.array_join(F.transform(F.split(text, ""), folded), "")
+    # Most texts are ASCII, as many bytes as characters, and need no look at each one.
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
+        F.array_join(F.transform(F.split(text, ""), folded), ""))
 
 
 def retail_sales_report(purchases: DataFrame) -> DataFrame:

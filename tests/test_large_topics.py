@@ -1,7 +1,7 @@
 """What keeps jobs in proportion to their topic: records decoded once, work spread, memory bounded."""
 
 from helpers import envelope
-from keyflow.plans import retail, trading
+from keyflow.plans import retail, sales, trading
 from keyflow.sources import decode
 
 
@@ -25,3 +25,10 @@ def test_decoding_stays_within_methods_that_the_jvm_compiles(spark):
     spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
     decode.decode_trades(envelope(spark, [(0, "{}", None, 0)]))
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_plain_departments_are_folded_as_a_whole(spark):
+    rows = spark.createDataFrame([("CoFFee",), ("ELECTRONİCS",), ("",), (None,)], "d string")
+    folded = rows.select(sales.ignoring_case(rows.d).alias("d"))
+    assert [r.d for r in folded.collect()] == ["coffee", "electronics", "", None]
+    assert "octet_length" in optimized(folded)
