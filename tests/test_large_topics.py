@@ -3,6 +3,7 @@
 from helpers import envelope
 from keyflow.plans import retail, sales, trading
 from keyflow.sources import decode
+from keyflow.streaming.positions import BLOCK, in_blocks, unseen, with_positions
 
 
 def optimized(rows):
@@ -14,6 +15,23 @@ def test_a_price_filter_parses_no_record_again(spark):
     assert optimized(retail.material_purchases(purchases)).count("parse") == optimized(purchases).count("parse")
 
 
+def test_decoding_stays_within_methods_that_the_jvm_compiles(spark):
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    decode.decode_trades(envelope(spark, [(0, "{}", None, 0)]))
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_one_partition_spreads_over_many_blocks(spark):
+    rows = spark.range(200_000).selectExpr("0 partition", "id offset")
+    assert with_positions(None, rows).count() > 10
+
+
+def test_positions_kept_in_larger_blocks_still_count(spark):
+    kept = spark.createDataFrame([(0, 0, 5, 3 * BLOCK)], "partition int, block long, first long, last long")
+    rows = spark.createDataFrame([(0, k) for k in (4, 5, BLOCK, 3 * BLOCK, 3 * BLOCK + 1)], "partition int, offset long")
+    assert sorted(r.offset for r in unseen(rows, in_blocks(kept)).collect()) == [4, 3 * BLOCK + 1]
+
+
 def test_top_lists_are_replayed_batch_by_batch(spark):
     trade = '{"customerId":"C","symbol":"ZA","industry":"energy","shares":1,"price":1.0}'
     trades = decode.valid(decode.decode_trades(envelope(spark, [(0, trade, None, 0)])))
@@ -21,12 +39,6 @@ def test_top_lists_are_replayed_batch_by_batch(spark):
     assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
 
 
-def test_decoding_stays_within_methods_that_the_jvm_compiles(spark):
-    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
-    decode.decode_trades(envelope(spark, [(0, "{}", None, 0)]))
-    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
-
-
 def test_plain_departments_are_folded_as_a_whole(spark):
     rows = spark.createDataFrame([("CoFFee",), ("ELECTRONİCS",), ("",), (None,)], "d string")
     folded = rows.select(sales.ignoring_case(rows.d).alias("d"))
