@@ -26,7 +26,10 @@ def choices(values: np.ndarray) -> np.ndarray:
         while held < COUNTS[k]:
             step = min(held, COUNTS[k] - held)
             widest, held = np.maximum(widest[:-step], widest[step:]), held + step
-        selector[:len(widest)][widest <= WIDTHS[k]] = k
+        fits = widest <= WIDTHS[k]
+        if not fits.any():  # nor do more values in fewer bits
+            break
+        selector[:len(widest)][fits] = k
     return selector
 
 

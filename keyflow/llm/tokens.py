@@ -4,8 +4,8 @@ A byte-level tokenizer always starts a new token at a space that is followed by
 other than white space.  Texts are cut there, each distinct piece is encoded
 once, and a text's ids are its pieces' ids joined.  A piece of Latin letters and
 perhaps punctuation behind them is one or two of the tokenizer's own words, which
-its model encodes directly; so are two of these with a line break between them.
-A Python worker keeps the tokenizer from task to task, but not the pieces.
+its model encodes directly, many at a time; so are two of these with a line break
+between them.  A Python worker keeps the tokenizer and the pieces from task to task.
 """
 
 from __future__ import annotations
@@ -16,11 +16,15 @@ from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 
-#: Distinct pieces remembered by a task, a few hundred bytes each; beyond, it starts anew.
-REMEMBERED = 1 << 18
+import numpy as np
+
+#: Distinct pieces that a worker remembers as recent, a few hundred bytes each.  Beyond, those not met since are forgotten next time.
+REMEMBERED = 3 << 17
 #: Latin letters, then ASCII punctuation but for the apostrophe, which may join letters.
 WORD = "([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\\[-`{-~]*)"
-PLAIN = re.compile(f"{WORD}(?:\n{WORD})?")
+PLAIN = re.compile(f"{WORD}(?:(\n){WORD})?")
+#: Pieces that the model gets in one text.
+TOGETHER = 64
 
 
 def byte_characters() -> dict[int, int]:
@@ -38,17 +42,21 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-@lru_cache(maxsize=1)
-def loaded(definition: str) -> object:
-    """The tokenizer of a definition, with names of special tokens read as plain text."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
+def separators(tokenizer: object) -> dict[str, int]:
+    """Two control characters, with their ids, that a byte-level tokenizer merges with no other.
 
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    Words on both sides of one get the ids that each has alone.  There are none if
+    the vocabulary merges control characters or its model takes known words as they are.
+    """
+    if getattr(tokenizer.model, "ignore_merges", False) or getattr(tokenizer.model, "dropout", None):
+        return {}
+    vocabulary, spelled = tokenizer.get_vocab(with_added_tokens=False), byte_characters()
+    merged = set().union(*(x for x in vocabulary if len(x) > 1))
+    free = [k for k in range(9) if chr(spelled[k]) in vocabulary and chr(spelled[k]) not in merged]
+    return {chr(k): vocabulary[chr(spelled[k])] for k in free[:2]} if len(free) > 1 else {}
 
 
+@lru_cache(maxsize=1)
 def text_encoder(definition: str) -> Callable[[Sequence[str | None]], list[bytes]]:
     """An encoder of texts to ids, each as little-endian unsigned 32-bit integers.
 
@@ -56,47 +64,59 @@ def text_encoder(definition: str) -> Callable[[Sequence[str | None]], list[bytes
     token is added, and the names of special tokens in a text are plain text.
     A null text has no ids.
     """
-    tokenizer = loaded(definition)
-    later: dict[str, bytes] = {}
-    first: dict[str, bytes] = {}
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    words = Tokenizer(tokenizer.model)
+    words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    recent: dict[str, dict[str, bytes]] = {"": {}, " ": {}}
+    older: dict[str, dict[str, bytes]] = {"": {}, " ": {}}
     irregular = re.compile(r" (?=\s|\Z)").search
     cut = re.compile(r" (?=\S)").split
-
-    words: dict[str, bytes] = {}
-    model, characters = tokenizer.model, byte_characters()
-    space = chr(characters[32])
-    line_break = array("I", [x.id for x in model.tokenize(chr(characters[10]))]).tobytes()
-
-    def word_ids(word: str) -> bytes:
-        ids = words.get(word)
-        if ids is None:
-            spelled = word.replace(" ", space) if word.isascii() else word.encode().decode("latin-1").translate(characters)
-            ids = words[word] = array("I", [x.id for x in model.tokenize(spelled)]).tobytes()
-        return ids
-
-    def learn(known: dict[str, bytes], pieces: set[str], prefix: str) -> None:
-        for memory in (known, words):
-            if len(memory) > REMEMBERED:
-                memory.clear()
-        other = []
-        for piece in pieces.difference(known):
-            if plain := PLAIN.fullmatch(piece):
-                letters, marks, next_letters, next_marks = plain.groups()
-                ids = word_ids(prefix + letters)
-                if marks:
-                    ids += word_ids(marks)
-                if next_letters:
-                    ids += line_break + word_ids(next_letters) + (word_ids(next_marks) if next_marks else b"")
-                known[piece] = ids
+    marks = separators(tokenizer)
+    if marks:
+        (between_words, word_end), (between_pieces, piece_end) = marks.items()
+
+    def plain_ids(pieces: list[str]) -> list[bytes]:
+        """Ids of pieces whose words are parted by the first separator."""
+        groups = [between_pieces.join([*pieces[k:k + TOGETHER], ""]) for k in range(0, len(pieces), TOGETHER)]
+        found = []
+        for encoding in words.encode_batch_fast(groups, add_special_tokens=False):
+            ids = np.array(encoding.ids, "<u4")
+            ids = ids[ids != word_end]
+            data, at = ids.tobytes(), 0
+            for end in (np.flatnonzero(ids == piece_end) * 4).tolist():
+                found.append(data[at:end])
+                at = end + 4
+        return found
+
+    def learned(pieces: set[str], prefix: str) -> dict[str, bytes]:
+        """The ids of at least these pieces, each with ``prefix`` before it."""
+        known = recent[prefix]
+        missing = pieces.difference(known)
+        if len(known) + len(missing) > REMEMBERED:
+            older[prefix], recent[prefix] = known, {}
+            known, missing = recent[prefix], pieces
+        before = older[prefix]
+        known.update((x, before[x]) for x in missing.intersection(before))
+        plain, parted, other = [], [], []
+        for piece in missing.difference(before):
+            if marks and (parts := PLAIN.fullmatch(piece)):
+                plain.append(piece)
+                parted.append(prefix + (piece if parts.end(1) == len(piece) else between_words.join(filter(None, parts.groups()))))
             else:
                 other.append(piece)
+        known.update(zip(plain, plain_ids(parted), strict=True))
         found = tokenizer.encode_batch_fast([prefix + x for x in other], add_special_tokens=False)
         known.update(zip(other, (array("I", x.ids).tobytes() for x in found), strict=True))
+        return known
 
     def encode(texts: Sequence[str | None]) -> list[bytes]:
         pieces = [cut(x) if irregular(x) else x.split(" ") for x in (x or "" for x in texts)]
-        learn(first, {x[0] for x in pieces}, "")
-        learn(later, set().union(*(x[1:] for x in pieces)), " ")
+        first = learned({x[0] for x in pieces}, "")
+        later = learned(set().union(*(x[1:] for x in pieces)), " ")
         return [first[x[0]] + b"".join(map(later.__getitem__, x[1:])) for x in pieces]
 
     return encode

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from keyflow.llm import binpacking, packing, simple8b, token_files
+from keyflow.llm import binpacking, packing, simple8b, token_files, tokens
 from keyflow.llm.tokens import text_encoder, tokenizer_file
 
 
@@ -28,6 +28,16 @@ def test_pieces_give_the_ids_of_whole_texts(ids_of, odd_texts):
     assert [np.frombuffer(x, "<u4").tolist() for x in encode(texts)] == [ids_of(x) for x in texts]
 
 
+def test_pieces_are_remembered_between_tasks_and_forgotten_when_many(ids_of, monkeypatch):
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        definition = file.read()
+    assert text_encoder(definition) is text_encoder(definition)
+    monkeypatch.setattr(tokens, "REMEMBERED", 5)
+    encode = text_encoder.__wrapped__(definition)
+    for text in ("one, two\nthree été. four", "one, five six seven", "one, two eight\x00 a\x01b nine\x00ten", "four one, été."):
+        assert np.frombuffer(encode([text])[0], "<u4").tolist() == ids_of(text)
+
+
 @pytest.mark.parametrize("size", [0, 1, 7, 5000])
 def test_simple8b_round_trip(size):
     random = np.random.default_rng(size)
