@@ -155,6 +155,20 @@ def test_streaming_retail_job_across_restart(spark, tmp_path):
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
+def test_streaming_retail_job_decodes_once_and_pairs_across_batches(spark, tmp_path):
+    from keyflow.streaming import retail as sretail
+    source, out, chk = (str(tmp_path / d) for d in ("src", "out", "chk"))
+    batches = [[(0, "coffee", 0), (1, "electronics", 5)], [(2, "electronics", 19), (3, "coffee", 21)], [(4, "coffee", 40), (1, "electronics", 5)]]
+    for rows in batches:
+        feed_files(spark, source, [[(o, purchase_json(o, "C1", d, "1", m), "till", o) for o, d, m in rows]], "transactions")
+        [query] = sretail.start_retail_job(spark, source, out, chk)
+        query.awaitTermination()
+    pairs = sretail.published_records(spark, out).where("topic = 'correlated-purchases'").collect()
+    assert sorted((r.source_offset, r.paired_offset) for r in pairs) == [(0, 1), (0, 2), (3, 1), (3, 2)]
+    kept = spark.read.parquet(f"{chk}/purchases/partners/v=2").collect()
+    assert sorted(r.offset for r in kept) == [2, 3, 4]
+
+
 def test_streaming_balances_upsert_across_restart(spark, tmp_path):
     from keyflow.streaming import retail as sretail
     source, out, chk = (str(tmp_path / d) for d in ("src", "out", "chk"))
