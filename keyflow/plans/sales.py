item_affinities: find the distinct basket items once

Symptom: item_affinities wrote 271 MB of shuffle data and read 619 MB for a purchase topic of 0.06 GB.
Evidence: The plan removed repeated items from the baskets seven times, once for each use of the result, because Spark does not reuse those equal shuffles.
Fix: The distinct basket items are kept (memory, spilling to disk), so baskets, their sizes and the items' counts start from one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1134 -> 1027 s, shuffle 2.98 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.79 GB, longest task 40 -> 41 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5506 -> 3657 s, shuffle 18.48 -> 12.01 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 11.39 GB, longest task 61 -> 67 s, peak JVM execution memory of a task 705 -> 621 MB; with hot keys, at 1 GB of input CPU 1217 -> 863 s, shuffle 2.98 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.79 GB, longest task 41 -> 34 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators.components import components
-from keyflow.plans.retail import bounded, customer_reward_balances, utc_day, valid_purchases, wide
+from keyflow.plans.retail import bounded, customer_reward_balances, shared, utc_day, valid_purchases, wide
 from keyflow.plans.tables import PURCHASES, topic
 from keyflow.session import use_utc
 from keyflow.sources import decode
@@ -61,8 +61,9 @@ def item_affinities(purchases: DataFrame, block_items: int = BLOCK_ITEMS) -> Dat
     blocks of about ``block_items``, and each pair of blocks is a task's work of
     its own, so the shared walk-in account does not end up in one task.
     """
-    bought = purchases.where(F.col("item_purchased").isNotNull()).select(
-        "customer_id", utc_day(F.col("purchase_time")).alias("day"), F.col("item_purchased").alias("item")).distinct()
+    # Baskets, their sizes and the items' own counts all start from these rows.
+    bought = shared(purchases.where(F.col("item_purchased").isNotNull()).select(
+        "customer_id", utc_day(F.col("purchase_time")).alias("day"), F.col("item_purchased").alias("item")).distinct())
     items = bought.groupBy("item").agg(F.count(F.lit(1)).alias("baskets")).withColumn("id", F.md5("item"))
     sizes = bought.groupBy(*BASKET).agg(F.count(F.lit(1)).alias("size"))
     blocks = F.ceil(F.col("size") / F.lit(block_items)).cast("int")

@@ -38,6 +38,15 @@ def test_items_bought_together(spark):
         assert [tuple(r) for r in sales.item_affinities(purchases, block_items).collect()] == [("cable", "latte", 2, 2, 3, 2 * 4 / (2 * 3))]
 
 
+def test_basket_items_are_found_once_and_unknown_customers_share_no_basket(spark):
+    noon = dt.datetime(2026, 2, 2, 12)
+    rows = [("A", noon, "a"), ("A", noon, "b"), ("A", noon, "b"), ("A", noon, None), ("B", noon, "c"), (None, noon, "a"), (None, noon, "b"), ("C", None, "a")]
+    pairs = sales.item_affinities(spark.createDataFrame(rows, "customer_id string, purchase_time timestamp, item_purchased string"))
+    assert [tuple(r) for r in pairs.collect()] == [("a", "b", 1, 3, 2, 1 * 4 / (3 * 2))]
+    leaves = pairs._jdf.queryExecution().withCachedData().collectLeaves()
+    assert {leaves.apply(i).nodeName() for i in range(leaves.size())} == {"InMemoryRelation"}
+
+
 def test_accounts_are_linked_over_several_cards(spark):
     uses = [("D", "1-1-1-1"), ("B", "1-1-1-1-"), ("B", "2-2-2-2"), ("A", "2-2-2-2"), ("A", "2-2-2-2"), (" A", "3-3-3-3"), ("E", "3-3-3-3-3"), ("F", "4-4-4-4")]
     rows = [purchase(customer, card=card, price=10.0) for customer, card in uses]
