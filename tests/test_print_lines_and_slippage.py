@@ -42,6 +42,20 @@ def test_retail_lines(spark):
         "[correlated-purchases]: L7, CorrelatedPurchase(customerId=L7, itemsPurchased=[mug, tv], totalAmount=21.0, firstPurchaseTime=Mon")
 
 
+def test_retail_lines_keep_their_purchases_once(spark):
+    purchase = ('{"customerId":"","creditCardNumber":"9000-1111-2222-0001","department":"%s","employeeId":"1",'
+                '"price":%s,"quantity":1,"purchaseTime":"2026-02-02T14:30:35.000Z"}')
+    coffee, tv = (0, purchase % ("COFFEE", 6), None, 0), (1, purchase % ("electronics", 5), None, 1)
+    kept = lambda: set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+    before = kept()
+    rows = retail.retail_print_lines(decode.valid(decode.decode_purchases(envelope(spark, [coffee, tv, coffee])))).collect()
+    assert len(kept() - before) == 1
+    assert sorted((r.topic, r.source_offset, r.paired_offset) for r in rows if r.topic != "patterns") == [
+        ("coffee", 0, None), ("correlated-purchases", 0, 1), ("electronics", 1, None), ("material-purchases", 0, None),
+        ("rewards", 0, None), ("rewards", 1, None)]
+    assert {r.line.partition("totalPoints=")[2] for r in rows if r.topic == "rewards"} == {"6)", "11)"}
+
+
 def test_card_groups_end_at_the_end_of_the_text(spark):
     from pyspark.sql import functions as F
 
