@@ -169,6 +169,20 @@ def test_streaming_retail_job_decodes_once_and_pairs_across_batches(spark, tmp_p
     assert sorted(r.offset for r in kept) == [2, 3, 4]
 
 
+def test_streaming_rewards_carry_only_what_they_need(spark, tmp_path, monkeypatch):
+    from keyflow.streaming import retail as sretail
+    start, carried = sretail.start_distinct, set()
+    monkeypatch.setattr(sretail, "start_distinct", lambda rows, *rest: carried.update(rows.columns) or start(rows, *rest))
+    source, out, chk = (str(tmp_path / d) for d in ("src", "out", "chk"))
+    # The second file repeats a purchase of the first and has a record that is rejected.
+    for records in (PURCHASES[:2], PURCHASES[1:]):
+        feed_files(spark, source, [records], "transactions")
+        sretail.start_running_rewards(spark, source, out, chk).awaitTermination()
+    rows = sretail.running_rewards(spark, out).orderBy("offset").collect()
+    assert [(r.offset, r.customer_id, r.total_points) for r in rows] == [(0, "C1", 6), (1, "C1", 12), (2, "C2", 2)]
+    assert carried == {"partition", "offset", "record_time", "reason", "customer_id", "quantity", "price"}
+
+
 def test_streaming_balances_upsert_across_restart(spark, tmp_path):
     from keyflow.streaming import retail as sretail
     source, out, chk = (str(tmp_path / d) for d in ("src", "out", "chk"))
